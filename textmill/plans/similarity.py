@@ -295,7 +295,6 @@ def topic_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     out = topic_neighbors_of(topics, stops, _vectors(spark, data_dir))
     table = new_work_dir(spark, "topic-neighbours")
     store.append_snapshot(out, table)
-    cols = ["seed_no", "grp_ts", "base_term", "near_term", "topic_score"]
-    back = spark.read.parquet(table)
-    return back.select(F.col("seed_no").cast("bigint"), F.col("grp_ts").cast("bigint"),
-                       *cols[2:]).select(*cols)
+    schema = "base_term string, near_term string, topic_score double, seed_no bigint, grp_ts bigint"
+    return spark.read.schema(schema).parquet(table).select(
+        "seed_no", "grp_ts", "base_term", "near_term", "topic_score")
