@@ -1,0 +1,65 @@
+"""MurmurHash3 (x86, 32-bit) of UTF-8 text, as used for hashed term features.
+
+Spark SQL's ``hash()`` treats the trailing bytes of a string differently from
+the standard algorithm; MLlib's ``HashingTF`` uses the standard one.  This
+helper computes the standard hash of each distinct term inside an Arrow batch
+so hashed features agree with ``HashingTF``.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 x86 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    tail = n & ~3
+    for i in range(0, tail, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    k = 0
+    rest = n & 3
+    if rest == 3:
+        k ^= data[tail + 2] << 16
+    if rest >= 2:
+        k ^= data[tail + 1] << 8
+    if rest >= 1:
+        k ^= data[tail]
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: Column, num_features: int, seed: int = 42) -> Column:
+    """Non-negative ``murmur3(term) mod num_features``, Arrow-batched."""
+
+    @F.pandas_udf("int")
+    def bucket(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: murmur3_32(t.encode("utf-8"), seed) % num_features).astype("int32")
+
+    return bucket(term)

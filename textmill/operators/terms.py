@@ -108,3 +108,26 @@ def top_counts_per_group(counts: DataFrame, group: str, value: str, key: str, n:
 def learned_stop_words(scores: DataFrame, min_score: float = 0.6) -> DataFrame:
     """Tokens that scored below ``min_score`` in any source or run."""
     return scores.where(F.col("avg_tfidf") < min_score).select("token").distinct()
+
+
+def hashed_tfidf(docs: DataFrame, key: str, num_features: int = 1 << 20, min_doc_freq: int = 0,
+                 terms_col: str = "terms") -> DataFrame:
+    """``(key, bucket, tf, tfidf)``: hashed term counts weighted by
+    ``ln((m + 1) / (df + 1))`` per bucket (0 below ``min_doc_freq``), with
+    ``m`` the number of documents, empty ones included.
+
+    Only the distinct terms are hashed (in Arrow batches); the term -> bucket
+    table is joined back to the term occurrences.
+    """
+    from textmill.functions.hashing import term_bucket
+
+    occ = docs.select(key, F.explode(terms_col).alias("token"))
+    buckets = occ.select("token").distinct().withColumn("bucket", term_bucket(F.col("token"), num_features))
+    tf = (occ.join(buckets, "token").groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("tf")))
+    df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    m = docs.count()
+    idf_col = F.when(F.col("df") < min_doc_freq, F.lit(0.0)).otherwise(
+        F.log(F.lit(float(m + 1)) / (F.col("df") + 1).cast("double")))
+    return (tf.join(df, "bucket")
+            .select(key, F.col("bucket").cast("int"), F.col("tf").cast("double").alias("tf"),
+                    (F.col("tf") * idf_col).alias("tfidf")))

@@ -171,3 +171,53 @@ def learned_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 LEARNED_STOP_WORDS_SQL = """
 SELECT DISTINCT token FROM term_score_runs WHERE avg_tfidf < 0.6
 """
+
+
+def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed (2^20 buckets) TF-IDF of every usable page."""
+    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    docs = pages.select("crawl_no", tx.terms("page_text").alias("terms"))
+    return terms.hashed_tfidf(docs, "crawl_no", 1 << 20, 0)
+
+
+RUN_STAMP = 1796083200000  # 2026-12-01 00:00 UTC in epoch ms
+
+
+def term_score_snapshot(pages: DataFrame, doc_limit: int = 5000, grp_ts: int = RUN_STAMP,
+                        n_docs: int | None = None) -> DataFrame:
+    """Per source: term scores over its ``doc_limit`` newest usable pages,
+    stamped with ``doc_limit`` and ``grp_ts``."""
+    newest = corpus.newest_usable_per_source(pages, doc_limit, columns=("seed_no", "crawl_no", "page_text"))
+    docs = terms.nonempty_docs(newest.withColumnRenamed("crawl_no", "doc_id"), ["seed_no", "doc_id"])
+    return (terms.term_scores(docs, n_docs)
+            .select("token", "avg_tfidf", "avg_df", F.lit(doc_limit).cast("int").alias("doc_limit"),
+                    "seed_no", F.lit(grp_ts).cast("bigint").alias("grp_ts")))
+
+
+def term_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term scores of each source's 5,000 newest usable pages, appended to a
+    term-score snapshot table under the source and run stamp."""
+    from textmill.session import new_work_dir
+    from textmill.sources import snapshots as store
+
+    out = term_score_snapshot(read_table(spark, data_dir, "crawl_pages"))
+    table = new_work_dir(spark, "term-scores")
+    store.append_snapshot(out, table)
+    schema = "token string, avg_tfidf double, avg_df double, doc_limit int, seed_no bigint, grp_ts bigint"
+    return spark.read.schema(schema).parquet(table)
+
+
+TERM_SCORE_JOB_SQL = r"""
+WITH newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seed_no ORDER BY crawl_no DESC) AS rn
+                               FROM crawl_pages WHERE status = 'SUCC') WHERE rn <= 5000),
+kept AS (SELECT * FROM (SELECT seed_no, crawl_no AS doc_id,
+                               regexp_extract_all(lower(page_text), '[\p{L}\p{N}]+') AS terms FROM newest)
+         WHERE len(terms) > 0),
+n AS (SELECT seed_no, count(*) AS n_docs FROM kept GROUP BY seed_no),
+tf AS (SELECT seed_no, doc_id, token, count(*) AS tf
+       FROM (SELECT seed_no, doc_id, unnest(terms) AS token FROM kept) GROUP BY ALL),
+df AS (SELECT seed_no, token, count(*) AS df FROM tf GROUP BY ALL)
+SELECT tf.token, avg(tf.tf * ln((n.n_docs + 1)::DOUBLE / (df.df + 1))) AS avg_tfidf,
+       df.df::DOUBLE AS avg_df, 5000 AS doc_limit, tf.seed_no, 1796083200000::BIGINT AS grp_ts
+FROM tf JOIN df USING (seed_no, token) JOIN n USING (seed_no) GROUP BY ALL
+"""
