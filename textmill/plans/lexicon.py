@@ -13,11 +13,11 @@ from textmill.functions import text as tx
 from textmill.operators import lexicon as lx
 from textmill.session import new_work_dir
 from textmill.sources.export import write_delimited
-from textmill.sources.tables import read_table
+from textmill.sources.tables import read_pages, read_table
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "crawl_pages")
+    pages = read_pages(spark, data_dir)
     return pages.select("crawl_no", tx.terms("page_text").alias("terms"))
 
 
@@ -60,7 +60,7 @@ LEFT JOIN {_TAGS_SQL} t USING (token)
 
 def tagged_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tagged line per page with a body."""
-    pages = read_table(spark, data_dir, "crawl_pages").where(F.col("page_text").isNotNull())
+    pages = read_pages(spark, data_dir).where(F.col("page_text").isNotNull())
     docs = pages.select("crawl_no", tx.terms("page_text").alias("terms"))
     tags = lx.one_word_tags(read_table(spark, data_dir, "user_lexicon"))
     return lx.render_tagged(lx.tag_tokens(docs, tags), docs)

@@ -13,19 +13,19 @@ from textmill.operators import messages as msg
 from textmill.operators import records as rec
 from textmill.session import new_work_dir
 from textmill.sources.export import write_lines
-from textmill.sources.tables import read_table
+from textmill.sources.tables import read_pages, read_table
 
 FIELDS = ["prod_id", "prod_name", "desc", "artist"]
 
 
 def message_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per message file with a stable id."""
-    return msg.message_corpus(read_table(spark, data_dir, "news_posts"))
+    return msg.message_corpus(read_pages(spark, data_dir, "news_posts"))
 
 
 def strip_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case body of each message."""
-    return msg.strip_headers(read_table(spark, data_dir, "news_posts"))
+    return msg.strip_headers(read_pages(spark, data_dir, "news_posts"))
 
 
 STRIP_HEADERS_SQL = """
@@ -40,7 +40,7 @@ FROM l
 
 def regex_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case ASCII word tokens of at least four characters per message."""
-    return msg.regex_tokenize(read_table(spark, data_dir, "news_posts"), 4)
+    return msg.regex_tokenize(read_pages(spark, data_dir, "news_posts"), 4)
 
 
 REGEX_TOKENIZE_SQL = """

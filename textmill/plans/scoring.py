@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from textmill.functions import text as tx
 from textmill.operators import corpus, terms
-from textmill.sources.tables import read_table
+from textmill.sources.tables import read_pages, read_table
 
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def _usable_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    pages = corpus.usable_pages(read_pages(spark, data_dir))
     return terms.nonempty_docs(pages.withColumnRenamed("crawl_no", "doc_id"), ["seed_no", "doc_id"])
 
 
@@ -52,7 +52,7 @@ WHERE rnk <= 10
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each term in each usable page."""
-    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    pages = corpus.usable_pages(read_pages(spark, data_dir))
     docs = pages.select(F.col("crawl_no").alias("doc_id"), tx.terms("page_text").alias("terms"))
     return terms.doc_term_frequency(docs, ["doc_id"])
 
@@ -67,7 +67,7 @@ SELECT doc_id, token, count(*) AS tf FROM (
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, usable pages holding each term."""
-    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    pages = corpus.usable_pages(read_pages(spark, data_dir))
     docs = pages.select("seed_no", tx.terms("page_text").alias("terms"))
     return terms.document_frequency(docs, ["seed_no"])
 
@@ -124,7 +124,7 @@ FROM tf JOIN df USING (seed_no, token) JOIN n USING (seed_no) GROUP BY ALL
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, occurrences of each term in headline and body of usable pages."""
-    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    pages = corpus.usable_pages(read_pages(spark, data_dir))
     docs = pages.select("seed_no", tx.terms(tx.compose("anchor_text", "page_text", "\n")).alias("terms"))
     return terms.term_counts(docs, ["seed_no"])
 
@@ -139,7 +139,7 @@ SELECT seed_no, term, count(*) AS tf FROM (
 
 def page_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's ten most frequent terms over the last three hours of pages."""
-    pages = read_table(spark, data_dir, "crawl_pages")
+    pages = read_pages(spark, data_dir)
     lo = AS_OF - dt.timedelta(hours=3)
     recent = pages.where(corpus.is_usable() & (F.col("reg_date") >= F.lit(lo))
                          & (F.col("reg_date") < F.lit(AS_OF)))
@@ -175,7 +175,7 @@ SELECT DISTINCT token FROM term_score_runs WHERE avg_tfidf < 0.6
 
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed (2^20 buckets) TF-IDF of every usable page."""
-    pages = corpus.usable_pages(read_table(spark, data_dir, "crawl_pages"))
+    pages = corpus.usable_pages(read_pages(spark, data_dir))
     docs = pages.select("crawl_no", tx.terms("page_text").alias("terms"))
     return terms.hashed_tfidf(docs, "crawl_no", 1 << 20, 0)
 
@@ -200,7 +200,7 @@ def term_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from textmill.session import new_work_dir
     from textmill.sources import snapshots as store
 
-    out = term_score_snapshot(read_table(spark, data_dir, "crawl_pages"))
+    out = term_score_snapshot(read_pages(spark, data_dir))
     table = new_work_dir(spark, "term-scores")
     store.append_snapshot(out, table)
     schema = "token string, avg_tfidf double, avg_df double, doc_limit int, seed_no bigint, grp_ts bigint"

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from textmill.operators import corpus
 from textmill.sources import tables
-from textmill.sources.tables import read_table
+from textmill.sources.tables import read_pages, read_table
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=UTC)
@@ -22,7 +22,7 @@ MAIN_SOURCE = 21
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_pages")
+    return read_pages(spark, data_dir)
 
 
 def topic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
