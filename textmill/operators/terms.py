@@ -40,9 +40,15 @@ def idf(n_docs: Column, df: Column) -> Column:
     return F.log((n_docs + 1).cast("double") / (df + 1).cast("double"))
 
 
-def docs_per_source(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
-    """``(seed_no, n_docs)``; a fixed ``n_docs`` replaces the count."""
-    counts = docs.groupBy("seed_no").agg(F.count(F.lit(1)).alias("n_docs"))
+def docs_per_source(tf: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """``(seed_no, n_docs)`` from per-document term rows; a fixed ``n_docs``
+    replaces the count.
+
+    Counting documents from the term-frequency rows (every kept document has
+    at least one) reuses their aggregation instead of scanning and
+    tokenizing the pages a second time.
+    """
+    counts = tf.groupBy("seed_no").agg(F.countDistinct("doc_id").alias("n_docs"))
     if n_docs is not None:
         counts = counts.select("seed_no", F.lit(n_docs).cast("bigint").alias("n_docs"))
     return counts
@@ -61,7 +67,7 @@ def tfidf_scores(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     """
     tf = doc_term_frequency(docs, ["seed_no", "doc_id"])
     df = tf.groupBy("seed_no", "token").agg(F.count(F.lit(1)).alias("df"))
-    n = docs_per_source(docs, n_docs)
+    n = docs_per_source(tf, n_docs)
     return (tf.join(df, ["seed_no", "token"]).join(n, "seed_no")
             .select("seed_no", "doc_id", "token", "tf", "df",
                     idf(F.col("n_docs"), F.col("df")).alias("idf"))
@@ -78,7 +84,7 @@ def term_scores(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     tf = doc_term_frequency(docs, ["seed_no", "doc_id"])
     stats = tf.groupBy("seed_no", "token").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    n = docs_per_source(docs, n_docs)
+    n = docs_per_source(tf, n_docs)
     return (stats.join(n, "seed_no")
             .select("seed_no", "token",
                     (idf(F.col("n_docs"), F.col("df")) * F.col("total") / F.col("df")).alias("avg_tfidf"),
