@@ -47,3 +47,37 @@ def test_user_dictionary_longest_leftmost(spark):
     assert out == {1: ["new york city", "hall", "new york"], 2: ["york", "new"], 3: []}
     tags = {r.token: r.tag for r in lx.one_word_tags(lex).collect()}
     assert tags == {"york": "NNG"}
+
+
+def test_load_checks_refuse_and_quarantine(spark, tmp_path):
+    import pytest
+
+    from textmill.plans import similarity
+    from textmill.sources import tables
+    # Made-up embedding rows: one good, one short, one with NaN, one repeated word.
+    rows = [("a", [1.0, 2.0]), ("b", [1.0]), ("c", [float("nan"), 1.0]), ("z", [0.0, 0.0])]
+    spark.createDataFrame(rows, "word string, vector array<double>").write.parquet(str(tmp_path / "term_vectors.parquet"))
+    ok, bad = similarity.load_term_vectors_checked(spark, str(tmp_path), dim=2)
+    assert sorted(r.word for r in ok.collect()) == ["a", "z"]
+    assert sorted(r.word for r in bad.collect()) == ["b", "c"]
+    dup = tmp_path / "dup"
+    spark.createDataFrame(rows + [("a", [3.0, 4.0])], "word string, vector array<double>").write.parquet(
+        str(dup / "term_vectors.parquet"))
+    with pytest.raises(ValueError):
+        similarity.load_term_vectors_checked(spark, str(dup), dim=2)
+    wrong = spark.createDataFrame([(1, "x")], "crawl_no int, url string")
+    with pytest.raises(ValueError):
+        tables.check_schema(wrong, tables.PAGE_SCHEMA, "crawl_pages")
+
+
+def test_snapshot_append_replaces_rerun(spark, tmp_path):
+    from textmill.sources import snapshots as store
+    base = spark.createDataFrame([(0, "x", 0.5)], "topic_no int, term string, score double")
+    path = str(tmp_path / "snap")
+    first = store.stamp(base, seed_no=1, grp_ts=10, start_min_ago=60)
+    store.append_snapshot(first, path)
+    store.append_snapshot(store.stamp(base, seed_no=2, grp_ts=10, start_min_ago=60), path)
+    store.append_snapshot(first, path)
+    back = spark.read.schema("topic_no int, term string, score double, start_min_ago int, seed_no bigint, grp_ts bigint") \
+        .parquet(path)
+    assert sorted((r.seed_no, r.grp_ts) for r in back.collect()) == [(1, 10), (2, 10)]
