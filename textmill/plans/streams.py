@@ -81,3 +81,34 @@ SELECT crawl_no, seed_no, coalesce(upd_date, reg_date) AS changed_at,
             ELSE concat_ws(chr(10), anchor_text, page_text) END AS text
 FROM crawl_pages WHERE status = 'SUCC' AND coalesce(upd_date, reg_date) IS NOT NULL
 """
+
+
+def start_topic_refresh(stream: DataFrame, pages: DataFrame, stop_words: DataFrame,
+                        previous_topics: DataFrame, out_dir: str, checkpoint: str,
+                        lookback_min: int = 600, processing_time: str | None = "90 seconds",
+                        **run_args):
+    """Refresh topics and distances whenever new pages arrive.
+
+    Each micro-batch that brings pages re-runs the topic-and-distance job over
+    the ``lookback_min`` minutes of ``pages`` ending at the newest stored time
+    in that batch.  The run stamp is that time in epoch milliseconds, taken
+    from the data, so a replayed batch rewrites the same snapshot partitions
+    instead of adding a second run.  Empty triggers do nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from textmill.plans.modeling import topic_distance_run
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max("reg_date").alias("t")).first()["t"]
+        if newest is None:
+            return
+        topic_distance_run(batch.sparkSession, pages, stop_words, previous_topics, lookback_min,
+                           int(newest.timestamp() * 1000), out_dir, as_of=newest, **run_args)
+
+    writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
