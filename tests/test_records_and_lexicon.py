@@ -81,3 +81,9 @@ def test_snapshot_append_replaces_rerun(spark, tmp_path):
     back = spark.read.schema("topic_no int, term string, score double, start_min_ago int, seed_no bigint, grp_ts bigint") \
         .parquet(path)
     assert sorted((r.seed_no, r.grp_ts) for r in back.collect()) == [(1, 10), (2, 10)]
+
+
+def test_documents_above_seed_count(spark, sf_small):
+    from textmill.plans import selection
+    rows, n = selection.documents_above_seed_with_count(spark, sf_small)
+    assert n == rows.count() and n > 0

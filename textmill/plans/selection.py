@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textmill.operators import corpus
+from textmill.session import new_work_dir
 from textmill.sources import tables
 from textmill.sources.tables import read_pages, read_table
 
@@ -75,10 +76,16 @@ SELECT * FROM crawl_pages WHERE crawl_no IN (7000000000500, 1)
 
 
 def documents_above_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages of sources above 20, newest first (count: ``corpus.row_count``)."""
+    """Pages of sources above 20, newest first."""
     return corpus.documents_above_seed(_pages(spark, data_dir), 20)
 
 
+def documents_above_seed_with_count(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The same pages and their number (one aggregation)."""
+    rows = documents_above_seed(spark, data_dir)
+    return rows, corpus.row_count(rows).first()["n"]
+
+
 DOCUMENTS_ABOVE_SEED_SQL = """
 SELECT crawl_no, seed_no, reg_date, anchor_text FROM crawl_pages WHERE seed_no > 20
 ORDER BY crawl_no DESC
@@ -152,9 +159,11 @@ FROM crawl_pages
 
 
 def load_crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page table checked against its declared schema, bad keys quarantined."""
+    """The page table checked against its declared schema; rows with a null
+    key or source are written to a quarantine folder and left out."""
     pages = tables.check_schema(_pages(spark, data_dir), tables.PAGE_SCHEMA, "crawl_pages")
-    valid, _ = tables.split_valid(pages, F.col("crawl_no").isNotNull() & F.col("seed_no").isNotNull())
+    valid, bad = tables.split_valid(pages, F.col("crawl_no").isNotNull() & F.col("seed_no").isNotNull())
+    bad.write.mode("overwrite").parquet(new_work_dir(spark, "crawl-pages-quarantine"))
     return valid
 
 

@@ -37,8 +37,11 @@ def load_term_vectors_checked(spark: SparkSession, data_dir: str, dim: int = DIM
 
 
 def load_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved embedding with malformed vectors quarantined."""
-    return load_term_vectors_checked(spark, data_dir)[0]
+    """The saved embedding; malformed vectors are written to a quarantine
+    folder and left out."""
+    valid, bad = load_term_vectors_checked(spark, data_dir)
+    bad.write.mode("overwrite").parquet(new_work_dir(spark, "term-vectors-quarantine"))
+    return valid
 
 
 LOAD_TERM_VECTORS_SQL = """
