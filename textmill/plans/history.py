@@ -68,6 +68,11 @@ def latest_distance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.latest_snapshot(read_table(spark, data_dir, "term_dist_runs"))
 
 
+LATEST_DISTANCE_SNAPSHOT_SQL = """
+SELECT seed_no, max(grp_ts) AS grp_ts FROM term_dist_runs GROUP BY ROLLUP (seed_no)
+"""
+
+
 def merge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's five strongest newest topics, condensed to five terms."""
     return snap.merge_topics(read_table(spark, data_dir, "topic_runs"), _stop_words(spark, data_dir), 5, 5)

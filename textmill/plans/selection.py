@@ -126,6 +126,17 @@ WHERE status = 'SUCC' AND crawl_no > 0 ORDER BY crawl_no DESC LIMIT 1000
 """
 
 
+def source_documents_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 21's 100 newest usable pages after cursor 0."""
+    return corpus.documents_after(_pages(spark, data_dir), 0, 100, 21)
+
+
+SOURCE_DOCUMENTS_AFTER_SQL = """
+SELECT crawl_no, seed_no, anchor_text, page_text FROM crawl_pages
+WHERE status = 'SUCC' AND crawl_no > 0 AND seed_no = 21 ORDER BY crawl_no DESC LIMIT 100
+"""
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's largest usable page key, 0 without one."""
     return corpus.high_water_mark(_pages(spark, data_dir))
