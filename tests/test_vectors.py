@@ -70,3 +70,17 @@ def test_block_search_equals_single_block(spark):
     one = {(r.base_term, r.rnk): r.word for r in vec.nearest_terms(words, 5, block_rows=10_000).collect()}
     many = {(r.base_term, r.rnk): r.word for r in vec.nearest_terms(words, 5, block_rows=40).collect()}
     assert one == many and len(one) == 1500
+
+
+def test_block_search_across_shuffle_partitions(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [(f"w{i}", [rnd.gauss(0, 1) for _ in range(4)]) for i in range(50)]
+    words = spark.createDataFrame(rows, "word string, vector array<double>")
+    # Without partition coalescing the two cogroup sides must still meet.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = vec.nearest_terms(words, 3).count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert out == 150
