@@ -77,9 +77,7 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     equal to plain Jaccard where all weights are 1.
     """
     union = np.union1d(a[0], b[0])
-    x, y = np.zeros(len(union)), np.zeros(len(union))
-    x[np.searchsorted(union, a[0])] = a[1]
-    y[np.searchsorted(union, b[0])] = b[1]
+    x, y = (np.bincount(np.searchsorted(union, s[0]), s[1], len(union)) for s in (a, b))
     with np.errstate(divide="ignore"):
         order = np.argsort(y / np.where(x > 0, x, 1) + np.where(x > 0, 0, np.inf))
     x, y = x[order], y[order]
@@ -90,6 +88,21 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (x_before[both] / x[both] + y_after[both] / y[both])).sum()) if both.any() else 0.0
 
 
+def pack(hashes: np.ndarray, weights: np.ndarray) -> bytes:
+    """A weighted set in four bytes an element, eight where some weight is not 1.
+
+    Half of each hash tells the shingles of two documents apart well enough.
+    """
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    return np.uint32(len(short)).tobytes() + short.tobytes() + (b"" if (weights == 1).all() else weights.tobytes())
+
+
+def unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(blob, np.uint32)
+    n = int(values[0])
+    return values[1:n + 1], values[n + 1:] if len(values) > n + 1 else np.ones(n, np.uint32)
+
+
 def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """Per document: digest of its weighted shingles, band hashes, and the shingles.
 
@@ -103,8 +116,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
             for start, texts in text_blocks(batch.column("text").to_pylist(), BLOCK_CHARS):
                 sets = [shingles(t, hasher) for t in texts]
                 sizes = np.array([len(s[0]) for s in sets])
-                blobs = [s[0].tobytes() + s[1].tobytes() for s in sets]
-                digests = [xxhash.xxh3_128_digest(b) if b else None for b in blobs]
+                digests = [xxhash.xxh3_128_digest(h.tobytes() + w.tobytes()) if len(h) else None for h, w in sets]
                 new = [d is not None and not (d in seen or seen.add(d)) for d in digests]
                 owner = np.repeat(np.arange(int(sum(new))), sizes[new])
                 picked = [s for s, n in zip(sets, new) if n]
@@ -121,7 +133,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                     [*(batch.column(c).slice(start, n) for c in ("doc_id", "_row_id", "_row_text")),
                      pa.array(digests, pa.binary()),
                      pa.array([found.get(i) for i in range(n)], pa.list_(pa.int64())),
-                     pa.array([b if k else None for b, k in zip(blobs, new)], pa.binary())],
+                     pa.array([pack(*s) if k else None for s, k in zip(sets, new)], pa.binary())],
                     names=["doc_id", "_row_id", "_row_text", "node", "bands", "shingles"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -132,12 +144,8 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def weighted(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
-            n = len(blob) // 12
-            return np.frombuffer(blob, np.uint64, n), np.frombuffer(blob, np.uint32, n, 8 * n)
-
         for batch in batches:
-            close = [probability_jaccard(weighted(x), weighted(y)) >= similarity
+            close = [probability_jaccard(unpack(x), unpack(y)) >= similarity
                      for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
