@@ -70,6 +70,13 @@ def prob_min_hash(hashes: np.ndarray, weights: np.ndarray, owner: np.ndarray, do
     return winner
 
 
+def band_keys(sketches: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash per band of ``rows`` registers, different for equal contents of different bands."""
+    places = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = (sketches.reshape(-1, bands, rows) * places).sum(axis=2, dtype=np.uint64)
+    return mix(keys + np.arange(bands, dtype=np.uint64) * _STEP).view(np.int64)
+
+
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Exact probability Jaccard similarity of two weighted sets (sorted hashes, weights).
 
@@ -111,7 +118,6 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WindowHasher(width), set()
-        places = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             for start, texts in text_blocks(batch.column("text").to_pylist(), BLOCK_CHARS):
                 sets = [shingles(t, hasher) for t in texts]
@@ -125,8 +131,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                     sketch = prob_min_hash(np.concatenate([s[0] for s in picked]),
                                            np.concatenate([s[1] for s in picked]).astype(float),
                                            owner, len(picked), bands * rows)
-                    keys = (sketch.reshape(-1, bands, rows) * places).sum(axis=2, dtype=np.uint64)
-                    keys = mix(keys + np.arange(bands, dtype=np.uint64) * _STEP).view(np.int64)
+                    keys = band_keys(sketch, bands, rows)
                     found = dict(zip(np.flatnonzero(new).tolist(), keys.tolist()))
                 n = len(texts)
                 yield pa.RecordBatch.from_arrays(
@@ -154,14 +159,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary"))
 
 
+def _long_bands(sets: DataFrame, bands: int = 128, rows: int = 14) -> DataFrame:
+    """One row per node and long band; a pair at 0.8 shares one with probability 0.997."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [unpack(b) for b in part.column("shingles").to_pylist()]
+                sizes = [len(h) for h, _ in found]
+                sketch = prob_min_hash(mix(np.concatenate([h for h, _ in found]).astype(np.uint64)),
+                                       np.concatenate([w for _, w in found]).astype(float),
+                                       np.repeat(np.arange(len(found)), sizes), len(found), bands * rows)
+                keys = band_keys(sketch, bands, rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node").take(pa.array(np.repeat(np.arange(len(found)), bands))),
+                     pa.array(keys.reshape(-1))], names=["node", "bucket"])
+
+    return sets.select("node", "shingles").mapInArrow(run, "node binary, bucket long")
+
+
 def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds: int) -> DataFrame:
     """Verified links that join all nodes which share a bucket and are similar.
 
     Comparing all pairs of a bucket would grow with the square of a large
     group.  Instead every node is compared with one pivot of its bucket; nodes
     unlike their pivot try again with a pivot of their own.  Nodes that then
-    share a bucket without sharing a component are compared pair by pair, so no
-    link between components is missed.
+    share a bucket with another component are sketched again in longer bands.
+    Such a bucket holds little but truly similar nodes, so its pairs across
+    components are few and all of them are compared.
     """
     links, rest = None, members
     for _ in range(star_rounds):
@@ -176,16 +201,14 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds:
     roots = connected_components(links)
     placed = (members.join(roots, "node", "left")
               .select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"))
-            .where("roots > 1").select("bucket", F.col("top.root").alias("main")))
-    open_ = checkpointed(placed.join(main, "bucket"))
+    divided = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    open_ = checkpointed(placed.join(divided, "bucket").select("node", "root").distinct())
     if open_.isEmpty():
         return links
-    one = open_.where("root <> main").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    other = open_.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), "main")
-    across = (one.join(other, "bucket").where("root_a <> root_b and (root_b = main or a < b)")
-              .select("a", "b").distinct())
+    keys = open_.join(_long_bands(sets.join(open_, "node", "left_semi")), "node")
+    across = (keys.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+              .join(keys.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
+              .where("a < b and root_a <> root_b").select("a", "b").distinct())
     return links.union(_verified(across, sets, similarity))
 
 
