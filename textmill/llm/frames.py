@@ -37,6 +37,14 @@ class ScratchTable:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows that need much work each over all shuffle partitions.
+
+    Adaptive execution joins partitions of few bytes, however long they take.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def row_version(id_col: str = "doc_id", text_col: str = "text") -> list:
     """Two never-null columns that name a row by its id and its text.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.components import connected_components
-from textmill.llm.frames import ScratchTable, checkpointed, keep_rows, row_version
+from textmill.llm.frames import ScratchTable, checkpointed, keep_rows, row_version, spread
 from textmill.llm.hashing import WindowHasher, mix, text_blocks, word_hashes
 
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -83,6 +83,9 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     It is the sum over common elements d of 1 / sum_e max(x_e / x_d, y_e / y_d);
     equal to plain Jaccard where all weights are 1.
     """
+    if (a[1] == 1).all() and (b[1] == 1).all():
+        both = len(np.intersect1d(a[0], b[0]))
+        return both / max(1, len(a[0]) + len(b[0]) - both)
     union = np.union1d(a[0], b[0])
     x, y = (np.bincount(np.searchsorted(union, s[0]), s[1], len(union)) for s in (a, b))
     with np.errstate(divide="ignore"):
@@ -154,13 +157,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                      for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary"))
+    held = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+    return held.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
-def _long_bands(sets: DataFrame, bands: int = 128, rows: int = 14) -> DataFrame:
-    """One row per node and long band; a pair at 0.8 shares one with probability 0.997."""
+def _long_bands(sets: DataFrame, bands: int = 96, rows: int = 12) -> DataFrame:
+    """One row per node and long band; a pair at 0.8 shares one with probability 0.999."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -175,7 +178,7 @@ def _long_bands(sets: DataFrame, bands: int = 128, rows: int = 14) -> DataFrame:
                     [part.column("node").take(pa.array(np.repeat(np.arange(len(found)), bands))),
                      pa.array(keys.reshape(-1))], names=["node", "bucket"])
 
-    return sets.select("node", "shingles").mapInArrow(run, "node binary, bucket long")
+    return spread(sets.select("node", "shingles")).mapInArrow(run, "node binary, bucket long")
 
 
 def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds: int) -> DataFrame:
@@ -209,7 +212,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds:
     across = (keys.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
               .join(keys.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
               .where("a < b and root_a <> root_b").select("a", "b").distinct())
-    return links.union(_verified(across, sets, similarity))
+    return links.union(_verified(checkpointed(spread(across)), sets, similarity))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24,
