@@ -5,10 +5,15 @@ Every function takes the session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import decontaminate, exact_dedup, mixing, near_dedup, toxicity
+from textmill.llm import (archives, chat, decontaminate, exact_dedup, language_id, mixing, near_dedup, passage_dedup,
+                          toxicity)
+from textmill.session import new_work_dir
 from textmill.sources.tables import read_table
 
 
@@ -46,3 +51,51 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training mix as large as the corpus, in which large sources weigh less than their size."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.poisson_mix(docs, mixing.tempered_weights(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 35 words or more that repeat anywhere in the corpus."""
+    cut = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed.words", F.lit(0).cast("long"), lambda total, n: total + n)
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"),
+                      F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back and list their records."""
+    path = new_work_dir(spark, "archives")
+    archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = archives.read_archives(spark, path, lambda payload: {
+        "payload_bytes": F.octet_length(payload).cast("long"), "payload_sha1": archives.payload_digest(payload)})
+    page = lambda name: F.regexp_extract(name, "page:(-?[0-9]+)>", 1).try_cast("long")
+    revisit = F.col("record_type") == "revisit"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(revisit, F.col("http_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index("digest", ":", -1)).otherwise(F.col("payload_sha1")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def languages_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every web page, with texts of the corpus as examples."""
+    return language_id.page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Format the chats of an event log, read them back and give digests of what they say.
+
+    ``events`` is what ``chat.fold_events`` takes.
+    """
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def digest(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, spans in zip(formatted, loss):
+            turns = chat.read_chat(text)
+            learned = "".join(chat.unescape(text[s["start"]:s["end"]]) for s in spans)
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            out.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learned),
+                        hashlib.sha256(learned.encode()).hexdigest(), len(text)))
+        return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    chats = chat.format_chats(chat.fold_events(events))
+    return chats.select("conv_id", digest("formatted", "loss").alias("found")).select("conv_id", "found.*")
