@@ -162,8 +162,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return held.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
-def _long_bands(sets: DataFrame, bands: int = 96, rows: int = 12) -> DataFrame:
-    """One row per node and long band; a pair at 0.8 shares one with probability 0.999."""
+def _long_bands(sets: DataFrame, bands: int = 48, rows: int = 10) -> DataFrame:
+    """One row per node and long band; a pair at 0.8 shares one with probability 0.996."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -181,26 +181,37 @@ def _long_bands(sets: DataFrame, bands: int = 96, rows: int = 12) -> DataFrame:
     return spread(sets.select("node", "shingles")).mapInArrow(run, "node binary, bucket long")
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds: int) -> DataFrame:
-    """Verified links that join all nodes which share a bucket and are similar.
+def _star_links(members: DataFrame, sets: DataFrame, similarity: float, rounds: int) -> DataFrame:
+    """Compare every node of a bucket with the bucket's pivot, the node of highest ``rank``.
 
-    Comparing all pairs of a bucket would grow with the square of a large
-    group.  Instead every node is compared with one pivot of its bucket; nodes
-    unlike their pivot try again with a pivot of their own.  Nodes that then
-    share a bucket with another component are sketched again in longer bands.
-    Such a bucket holds little but truly similar nodes, so its pairs across
-    components are few and all of them are compared.
+    Nodes unlike their pivot try again with a pivot of their own, ``rounds``
+    times in all.  Nodes with the pivot's ``root`` are linked to it already.
     """
     links, rest = None, members
-    for _ in range(star_rounds):
-        pivots = rest.groupBy("bucket").agg(F.min("node").alias("a"))
-        spokes = rest.join(pivots, "bucket").where("node <> a")
+    for _ in range(rounds):
+        pivots = (rest.groupBy("bucket").agg(F.max(F.struct("rank", "node", "root")).alias("pivot"))
+                  .select("bucket", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("root_a")))
+        spokes = rest.join(pivots, "bucket").where("root <> root_a").drop("root_a")
         found = _verified(spokes.select("a", F.col("node").alias("b")).distinct(), sets, similarity)
         links = checkpointed(found if links is None else links.union(found))
         rest = checkpointed(spokes.join(links, (spokes.a == links.a) & (spokes.node == links.b), "left_anti")
-                            .select("bucket", "node"))
+                            .select(members.columns))
         if rest.isEmpty():
             break
+    return links
+
+
+def _links(members: DataFrame, sets: DataFrame, similarity: float, rounds: int) -> DataFrame:
+    """Verified links that connect the similar nodes of every bucket.
+
+    Comparing all pairs of a bucket would grow with the square of a large
+    group, so nodes are compared with pivots.  Where a bucket still holds
+    several components, its nodes are sketched again in longer bands.  Those
+    buckets hold little but truly similar nodes, and each node meets dozens of
+    them, every one with another pivot, taken from the largest component there.
+    """
+    links = _star_links(members.withColumn("root", F.col("node")).withColumn("rank", F.lit(0)),
+                        sets, similarity, rounds)
     roots = connected_components(links)
     placed = (members.join(roots, "node", "left")
               .select("bucket", "node", F.coalesce("root", "node").alias("root")))
@@ -208,11 +219,10 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, star_rounds:
     open_ = checkpointed(placed.join(divided, "bucket").select("node", "root").distinct())
     if open_.isEmpty():
         return links
-    keys = open_.join(_long_bands(sets.join(open_, "node", "left_semi")), "node")
-    across = (keys.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-              .join(keys.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")), "bucket")
-              .where("a < b and root_a <> root_b").select("a", "b").distinct())
-    return links.union(_verified(checkpointed(spread(across)), sets, similarity))
+    sizes = open_.groupBy("root").agg(F.count("*").alias("size"))
+    tight = checkpointed(open_.join(sizes, "root").join(_long_bands(sets.join(open_, "node", "left_semi")), "node")
+                         .select("bucket", "node", "root", F.struct("size", F.xxhash64("node", "bucket")).alias("rank")))
+    return links.union(_star_links(tight, sets, similarity, rounds))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24,
