@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from textmill.llm.frames import checkpointed
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % F.lit(2 ** 31))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """True when every ``a`` has one edge and no ``b`` is an ``a`` too."""
+    ends = edges.selectExpr("a as node", "1 as out", "0 as into").union(edges.selectExpr("b", "0", "1"))
+    return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+            .where("out > 1 or (out = 1 and into = 1)").isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpointed(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = _fingerprint(edges)
-    while True:
+    while not _all_stars(edges):
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -33,7 +35,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).distinct())
         edges = checkpointed(small)
-        after = _fingerprint(edges)
-        if after == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

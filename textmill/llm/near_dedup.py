@@ -222,11 +222,12 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, rounds: int)
     sizes = open_.groupBy("root").agg(F.count("*").alias("size"))
     tight = checkpointed(open_.join(sizes, "root").join(_long_bands(sets.join(open_, "node", "left_semi")), "node")
                          .select("bucket", "node", "root", F.struct("size", F.xxhash64("node", "bucket")).alias("rank")))
-    return links.union(_star_links(tight, sets, similarity, rounds))
+    return (roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            .union(_star_links(tight, sets, similarity, rounds)))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24,
-                rows: int = 5, star_rounds: int = 4) -> DataFrame:
+                rows: int = 5, star_rounds: int = 2) -> DataFrame:
     """Group documents whose weighted ``width``-word shingles are near-equal.
 
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are ignored.  Two
