@@ -1,6 +1,5 @@
 import pytest
 
-from textmill.functions.hashing import murmur3_32
 from textmill.operators import terms
 
 
@@ -28,16 +27,6 @@ def test_tfidf_rows(spark):
     assert rows[(1, "a")] == (2, 2) and rows[(3, "b")] == (1, 2) and len(rows) == 5
 
 
-def test_murmur3_matches_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
-    # Made-up words of every UTF-8 tail length, including Hangul and accents.
-    words = ["a", "ab", "abc", "abcd", "abcde", "한국", "뉴스를", "café", "", "zz9"]
-    df = spark.createDataFrame([(w, [w]) for w in words], "w string, t array<string>")
-    vecs = HashingTF(numFeatures=1 << 20, inputCol="t", outputCol="v").transform(df).collect()
-    for r in vecs:
-        assert int(r.v.indices[0]) == murmur3_32(r.w.encode("utf-8")) % (1 << 20)
-
-
 def test_hashed_tfidf_matches_mllib(spark):
     from pyspark.ml.feature import IDF, HashingTF
     docs = spark.createDataFrame([(1, ["x", "y", "x"]), (2, ["y"]), (3, [])], "crawl_no long, terms array<string>")

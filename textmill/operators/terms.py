@@ -13,6 +13,7 @@ Design for scale:
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,18 +123,11 @@ def hashed_tfidf(docs: DataFrame, key: str, num_features: int = 1 << 20, min_doc
     ``ln((m + 1) / (df + 1))`` per bucket (0 below ``min_doc_freq``), with
     ``m`` the number of documents, empty ones included.
 
-    Only the distinct terms are hashed (in Arrow batches); the term -> bucket
-    table is joined back to the term occurrences.
+    MLlib hashes and weighs the terms; the sparse vectors are unpacked in place,
+    so the pages are neither joined nor shuffled.
     """
-    from textmill.functions.hashing import term_bucket
-
-    occ = docs.select(key, F.explode(terms_col).alias("token"))
-    buckets = occ.select("token").distinct().withColumn("bucket", term_bucket(F.col("token"), num_features))
-    tf = (occ.join(buckets, "token").groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("tf")))
-    df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    m = docs.count()
-    idf_col = F.when(F.col("df") < min_doc_freq, F.lit(0.0)).otherwise(
-        F.log(F.lit(float(m + 1)) / (F.col("df") + 1).cast("double")))
-    return (tf.join(df, "bucket")
-            .select(key, F.col("bucket").cast("int"), F.col("tf").cast("double").alias("tf"),
-                    (F.col("tf") * idf_col).alias("tfidf")))
+    hashed = HashingTF(numFeatures=num_features, inputCol=terms_col, outputCol="_tf").transform(docs.select(key, terms_col))
+    model = IDF(minDocFreq=min_doc_freq, inputCol="_tf", outputCol="_tfidf").fit(hashed)
+    parts = model.transform(hashed).select(key, F.unwrap_udt("_tf").alias("t"), F.unwrap_udt("_tfidf").alias("w"))
+    zipped = F.arrays_zip(F.col("t.indices").alias("bucket"), F.col("t.values").alias("tf"), F.col("w.values").alias("tfidf"))
+    return parts.select(key, F.explode(zipped).alias("z")).select(key, "z.*")

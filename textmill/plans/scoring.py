@@ -197,14 +197,14 @@ def term_score_snapshot(pages: DataFrame, doc_limit: int = 5000, grp_ts: int = R
 def term_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term scores of each source's 5,000 newest usable pages, appended to a
     term-score snapshot table under the source and run stamp."""
-    from textmill.session import new_work_dir
+    from textmill.session import job_dir
     from textmill.sources import snapshots as store
 
     out = term_score_snapshot(read_pages(spark, data_dir))
-    table = new_work_dir(spark, "term-scores")
+    table = job_dir(spark, "term-scores", data_dir)
     store.append_snapshot(out, table)
     schema = "token string, avg_tfidf double, avg_df double, doc_limit int, seed_no bigint, grp_ts bigint"
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).where(F.col("grp_ts") == RUN_STAMP)
 
 
 TERM_SCORE_JOB_SQL = r"""

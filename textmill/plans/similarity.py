@@ -13,7 +13,7 @@ from textmill.functions import text as tx
 from textmill.operators import snapshots as snap
 from textmill.operators import terms
 from textmill.operators import vectors as vec
-from textmill.session import new_work_dir
+from textmill.session import job_dir, new_work_dir
 from textmill.sources import snapshots as store
 from textmill.sources import tables
 from textmill.sources.tables import read_table
@@ -296,7 +296,7 @@ def topic_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = read_table(spark, data_dir, "topic_runs")
     stops = terms.learned_stop_words(read_table(spark, data_dir, "term_score_runs"), 0.6)
     out = topic_neighbors_of(topics, stops, _vectors(spark, data_dir))
-    table = new_work_dir(spark, "topic-neighbours")
+    table = job_dir(spark, "topic-neighbours", data_dir)
     store.append_snapshot(out, table)
     schema = "base_term string, near_term string, topic_score double, seed_no bigint, grp_ts bigint"
     return spark.read.schema(schema).parquet(table).select(

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textmill.session import new_work_dir
-from textmill.sources.tables import table_path
+from textmill.session import job_dir
+from textmill.sources.tables import read_table, table_path
 from textmill.streaming import pages as st
 
 
@@ -22,7 +22,7 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts per source and 10-second window, appended per micro-batch
     to a term series; the result is the summed series."""
-    base = new_work_dir(spark, "term-count-stream")
+    base = job_dir(spark, "term-count-stream", data_dir)
     q = st.start_term_count_stream(_source(spark, data_dir), f"{base}/series", f"{base}/checkpoint")
     q.awaitTermination()
     return st.term_series_totals(spark, f"{base}/series")
@@ -40,7 +40,7 @@ GROUP BY ALL
 
 def stream_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's newest usable page key seen on the page stream."""
-    base = new_work_dir(spark, "high-water-stream")
+    base = job_dir(spark, "high-water-stream", data_dir)
     q = st.start_high_water_stream(_source(spark, data_dir), f"{base}/marks", f"{base}/checkpoint")
     q.awaitTermination()
     return st.high_water_marks(spark, f"{base}/marks")
@@ -53,7 +53,7 @@ SELECT seed_no, max(crawl_no) AS crawl_no FROM crawl_pages WHERE status = 'SUCC'
 
 def document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable page above key 0, delivered once as a document."""
-    base = new_work_dir(spark, "document-stream")
+    base = job_dir(spark, "document-stream", data_dir)
     q = st.start_document_stream(_source(spark, data_dir), f"{base}/docs", f"{base}/checkpoint", 0)
     q.awaitTermination()
     return st.delivered_documents(spark, f"{base}/docs")
@@ -68,29 +68,38 @@ FROM crawl_pages WHERE status = 'SUCC' AND crawl_no > 0
 
 
 def document_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's latest version by change time, kept when usable."""
-    base = new_work_dir(spark, "version-stream")
-    q = st.start_version_stream(_source(spark, data_dir), f"{base}/versions", f"{base}/checkpoint")
+    """Each page's latest version by change time, from the pages and their changes, kept when usable."""
+    base = job_dir(spark, "version-stream", data_dir)
+    changes = st.change_stream(spark, st.exact_pattern(table_path(data_dir, "page_changes")))
+    versions = _source(spark, data_dir).unionByName(changes, allowMissingColumns=True)
+    q = st.start_version_stream(versions, f"{base}/versions", f"{base}/checkpoint")
     q.awaitTermination()
     return st.current_usable_versions(spark, f"{base}/versions")
 
 
 DOCUMENT_STREAM_DEDUP_SQL = """
-SELECT crawl_no, seed_no, coalesce(upd_date, reg_date) AS changed_at,
+WITH versions AS (
+  SELECT crawl_no, seed_no, status, coalesce(upd_date, reg_date) AS changed_at, -1 AS change_no, anchor_text, page_text
+  FROM crawl_pages
+  UNION ALL
+  SELECT crawl_no, seed_no, status, coalesce(upd_date, reg_date), change_no, anchor_text, page_text FROM page_changes),
+latest AS (SELECT * FROM versions WHERE changed_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY crawl_no ORDER BY changed_at DESC, change_no DESC) = 1)
+SELECT crawl_no, seed_no, changed_at,
        CASE WHEN anchor_text IS NULL AND page_text IS NULL THEN NULL
             ELSE concat_ws(chr(10), anchor_text, page_text) END AS text
-FROM crawl_pages WHERE status = 'SUCC' AND coalesce(upd_date, reg_date) IS NOT NULL
+FROM latest WHERE status = 'SUCC'
 """
 
 
-def start_topic_refresh(stream: DataFrame, pages: DataFrame, stop_words: DataFrame,
-                        previous_topics: DataFrame, out_dir: str, checkpoint: str,
+def start_topic_refresh(stream: DataFrame, data_dir: str, stop_words: DataFrame,
+                        out_dir: str, checkpoint: str,
                         lookback_min: int = 600, processing_time: str | None = "90 seconds",
                         **run_args):
     """Refresh topics and distances whenever new pages arrive.
 
     Each micro-batch that brings pages re-runs the topic-and-distance job over
-    the ``lookback_min`` minutes of ``pages`` ending at the newest stored time
+    the ``lookback_min`` minutes of the page table ending at the newest stored time
     in that batch.  The run stamp is that time in epoch milliseconds, taken
     from the data, so a replayed batch rewrites the same snapshot partitions
     instead of adding a second run.  Empty triggers do nothing.
@@ -103,7 +112,10 @@ def start_topic_refresh(stream: DataFrame, pages: DataFrame, stop_words: DataFra
         newest = batch.agg(F.max("reg_date").alias("t")).first()["t"]
         if newest is None:
             return
-        topic_distance_run(batch.sparkSession, pages, stop_words, previous_topics, lookback_min,
+        # Read anew: a DataFrame made before would miss pages and topics stored since.
+        spark = batch.sparkSession
+        topic_distance_run(spark, read_table(spark, data_dir, "crawl_pages"), stop_words,
+                           read_table(spark, data_dir, "topic_runs"), lookback_min,
                            int(newest.timestamp() * 1000), out_dir, as_of=newest, **run_args)
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)

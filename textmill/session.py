@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,6 +60,15 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of a job over one data folder, under the shared work folder.
+
+    Every call gives the same path, so a job finds its tables and its progress again.
+    """
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{name}-{key}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, under the shared work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
     """Write ``df`` as delimited text lines; ``sep`` may be several characters."""
     (df.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
-     .option("quote", "").option("escape", "").csv(path))
+     .option("quote", "").option("escape", "").option("emptyValue", "").csv(path))
 
 
 def write_lines(df, column: str, path: str) -> None:

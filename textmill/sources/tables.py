@@ -45,22 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core.
-
-    A table stored as a few large row groups scans as a few tasks; heavy
-    per-row work (tokenizing, model fits, Arrow passes) would then run on a
-    few cores.  A round-robin repartition spreads it; Catalyst still pushes
-    filters and column pruning below it into the scan.  Inputs that already
-    have enough partitions, as on a large table, are left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
+def read_pages(spark: SparkSession, data_dir: str, name: str = "crawl_pages",
+               partitions: int | None = None) -> DataFrame:
+    """Read a text-heavy table (pages, messages).
 
-def read_pages(spark: SparkSession, data_dir: str, name: str = "crawl_pages") -> DataFrame:
-    """Read a text-heavy table (pages, messages) spread over the cores."""
-    return spread(read_table(spark, data_dir, name))
+    A small table stored as one row group scans as one task; ``partitions``
+    deals its rows out for heavy work per row.  Leave it out for large tables,
+    which would be shuffled whole.
+    """
+    df = read_table(spark, data_dir, name)
+    return df.repartition(partitions) if partitions else df
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

@@ -125,31 +125,47 @@ def delivered_documents(spark: SparkSession, out_path: str) -> DataFrame:
 
 # ------------------------------------------------- latest version per page
 
+CHANGE_SCHEMA = ("change_no bigint, crawl_no bigint, seed_no bigint, status string, reg_date timestamp, "
+                 "upd_date timestamp, anchor_text string, page_text string")
+_VERSION = "crawl_no bigint, seed_no bigint, changed_at timestamp, change_no bigint, status string, text string"
+
+
+def change_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream rows of the table of page changes."""
+    return spark.readStream.schema(CHANGE_SCHEMA).parquet(path)
+
+
 def change_rows(pages: DataFrame) -> DataFrame:
-    """Page versions keyed by change time (update time, else stored time)."""
-    changed = F.coalesce(F.col("upd_date"), F.col("reg_date"))
-    return (pages.withColumn("changed_at", changed).where(F.col("changed_at").isNotNull())
-            .select("crawl_no", "seed_no", "changed_at", "status",
+    """Page versions with their change time (update time, else stored time).
+
+    Rows of the page table have no ``change_no``; it becomes the lowest number,
+    so a change made at the same time is newer.
+    """
+    number = F.col("change_no") if "change_no" in pages.columns else F.lit(None).cast("bigint")
+    return (pages.withColumn("changed_at", F.coalesce(F.col("upd_date"), F.col("reg_date")))
+            .where(F.col("changed_at").isNotNull())
+            .select("crawl_no", "seed_no", "changed_at", F.coalesce(number, F.lit(-2 ** 63)).alias("change_no"), "status",
                     tx.compose("anchor_text", "page_text", "\n", null_when_empty=True).alias("text")))
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version of each page: by change time, then change number."""
+    fields = [c for c in versions.columns if c != "crawl_no"]
+    return (versions.groupBy("crawl_no")
+            .agg(F.max_by(F.struct(*fields), F.struct("changed_at", "change_no")).alias("v"))
+            .select("crawl_no", "v.*"))
+
+
 def start_version_stream(stream: DataFrame, out_path: str, checkpoint: str, **trigger):
-    """Keep each page's latest version as streaming state (keyed by page);
-    each batch emits the pages whose latest version changed."""
-    versions = change_rows(stream)
-    latest = (versions.groupBy("crawl_no")
-              .agg(F.max_by(F.struct("seed_no", "changed_at", "status", "text"), "changed_at").alias("v"))
-              .select("crawl_no", "v.seed_no", "v.changed_at", "v.status", "v.text"))
-    return _run(latest, _batch_writer(out_path, lambda b: b), checkpoint, output_mode="update", **trigger)
+    """Add each batch's newest version of every page to a version table.
+
+    The table is what is known of each page across restarts; the query itself
+    holds no texts in memory.
+    """
+    return _run(change_rows(stream), _batch_writer(out_path, _latest_versions), checkpoint, **trigger)
 
 
 def current_usable_versions(spark: SparkSession, out_path: str) -> DataFrame:
-    """Per page, the version emitted last; kept when it is usable."""
-    rows = spark.read.schema(
-        "crawl_no bigint, seed_no bigint, changed_at timestamp, status string, text string, batch_id bigint"
-    ).parquet(out_path)
-    latest = (rows.groupBy("crawl_no")
-              .agg(F.max_by(F.struct("seed_no", "changed_at", "status", "text"),
-                            F.struct("batch_id", "changed_at")).alias("v")))
-    return (latest.select("crawl_no", "v.seed_no", "v.changed_at", "v.status", "v.text")
-            .where(corpus.is_usable()).drop("status"))
+    """Each page's newest version, if that one is usable."""
+    latest = _latest_versions(spark.read.schema(_VERSION).parquet(out_path))
+    return latest.where(corpus.is_usable()).select("crawl_no", "seed_no", "changed_at", "text")
