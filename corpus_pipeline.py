@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textmill.llm import mixing
 from textmill.llm.decontaminate import drop_contaminated
 from textmill.llm.exact_dedup import drop_exact_copies
+from textmill.llm.frames import shuffles_freed
 from textmill.llm.near_dedup import drop_near_copies
 from textmill.llm.queries import held_out
 from textmill.llm.toxicity import drop_toxic
@@ -58,6 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = new_work_dir(spark, f"corpus-stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with shuffles_freed(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.frames import checkpointed
+from textmill.llm.frames import checkpointed, shuffles_freed
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """True when every ``a`` has one edge and no ``b`` is an ``a`` too."""
-    ends = edges.selectExpr("a as node", "1 as out", "0 as into").union(edges.selectExpr("b", "0", "1"))
-    return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
-            .where("out > 1 or (out = 1 and into = 1)").isEmpty())
+    with shuffles_freed(edges.sparkSession):
+        ends = edges.selectExpr("a as node", "1 as out", "0 as into").union(edges.selectExpr("b", "0", "1"))
+        return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+                .where("out > 1 or (out = 1 and into = 1)").isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

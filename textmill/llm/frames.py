@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.session import new_work_dir, work_root
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside delete their shuffle files as they end.
+
+    Otherwise these stay on the executors' disks until the driver happens to
+    collect garbage, and a job of many steps holds the shuffles of all of them.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back from there.
 
@@ -15,7 +36,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     work behind it.
     """
     work_root(df.sparkSession)
-    return df.checkpoint()
+    with shuffles_freed(df.sparkSession):
+        return df.select("*").checkpoint()
 
 
 class ScratchTable:
@@ -27,7 +49,8 @@ class ScratchTable:
     def __init__(self, df: DataFrame, name: str):
         self.spark: SparkSession = df.sparkSession
         self.path = new_work_dir(self.spark, name)
-        df.write.parquet(self.path)
+        with shuffles_freed(self.spark):
+            df.select("*").write.parquet(self.path)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
