@@ -96,9 +96,13 @@ def document_by_id(pages: DataFrame, keys: DataFrame) -> DataFrame:
     """Whole rows for the keys in ``keys`` (column ``crawl_no``).
 
     A semi join: absent keys give nothing and a repeated key one row.  The key
-    list is the small side and Spark broadcasts it when its size allows.
+    list is the small side and Spark broadcasts it when its size allows.  The
+    range of the keys goes to the scan as a filter, so files and row groups
+    outside it are skipped.
     """
-    return pages.join(keys.select("crawl_no"), "crawl_no", "left_semi")
+    low, high = keys.agg(F.min("crawl_no"), F.max("crawl_no")).first()
+    return (pages.where(F.col("crawl_no").between(low, high))
+            .join(keys.select("crawl_no"), "crawl_no", "left_semi"))
 
 
 def documents_above_seed(pages: DataFrame, min_seed: int) -> DataFrame:

@@ -76,8 +76,13 @@ SELECT * FROM crawl_pages WHERE crawl_no IN (7000000000500, 1)
 
 
 def documents_above_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages of sources above 20, newest first."""
-    return corpus.documents_above_seed(_pages(spark, data_dir), 20)
+    """Pages of sources above 20, newest first.
+
+    Their number comes with the same pass, as ``n`` of the observed metric
+    ``documents_above_seed``.
+    """
+    return (corpus.documents_above_seed(_pages(spark, data_dir), 20)
+            .observe("documents_above_seed", F.count(F.lit(1)).alias("n")))
 
 
 def documents_above_seed_with_count(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
