@@ -40,3 +40,16 @@ def test_hashed_tfidf_matches_mllib(spark):
     assert set(ours) == set(want)
     for k, (v, w) in want.items():
         assert ours[k][0] == v and ours[k][1] == pytest.approx(w)
+
+
+def test_documents_are_counted_with_their_terms(spark, monkeypatch, capsys):
+    docs = _docs(spark).union(spark.createDataFrame([(2, 4, ["b", "b"]), (2, 4, ["b", "b"])], _docs(spark).schema))
+    want = {(1, "a"): (2, 3, 3), (1, "b"): (2, 2, 3), (1, "c"): (1, 1, 3), (2, "b"): (2, 4, 2)}
+    for most, join in ((100, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+        monkeypatch.setattr(terms, "BROADCAST_SOURCES", most)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        totals = terms.term_totals(docs)
+        totals.explain()
+        assert join in capsys.readouterr().out
+        assert {(r.seed_no, r.token): (r.df, r.total, r.n_docs) for r in totals.collect()} == want
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -7,8 +7,8 @@ Design for scale:
 * Document frequency and per-term totals are one ``groupBy`` with a map-side
   partial aggregate; a term present in every document collapses to one row per
   map task before the shuffle, so hot terms do not skew it.
-* The per-source document count is one row per source, joined by key; AQE
-  broadcasts it at run time when it is small.
+* The documents of a source are counted in the same aggregate as its terms; that
+  table of one row per source is broadcast after a check of its size.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import text as tx
+from textmill.session import work_root
+
+#: More sources than this are joined instead of broadcast.
+BROADCAST_SOURCES = 100_000
 
 
 def doc_term_frequency(docs: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
@@ -41,18 +45,28 @@ def idf(n_docs: Column, df: Column) -> Column:
     return F.log((n_docs + 1).cast("double") / (df + 1).cast("double"))
 
 
-def docs_per_source(tf: DataFrame, n_docs: int | None = None) -> DataFrame:
-    """``(seed_no, n_docs)`` from per-document term rows; a fixed ``n_docs``
-    replaces the count.
+def term_totals(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """``(seed_no, token, df, total, n_docs)``: documents that hold a term, its
+    occurrences, and the documents of its source (or the fixed ``n_docs``).
 
-    Counting documents from the term-frequency rows (every kept document has
-    at least one) reuses their aggregation instead of scanning and
-    tokenizing the pages a second time.
+    An empty term, which no text holds, is added to every document, so one
+    aggregate over one scan counts terms and documents alike.  Terms are sorted
+    within the document, where each differing from the one before counts once.
     """
-    counts = tf.groupBy("seed_no").agg(F.countDistinct("doc_id").alias("n_docs"))
+    ordered = docs.select("seed_no", F.sort_array(F.concat(F.array(F.lit("")), "terms")).alias("terms"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("terms", 1, F.size("terms") - 1))
+    totals = (ordered.select("seed_no", F.inline(F.arrays_zip(F.col("terms").alias("token"), before.alias("before"))))
+              .groupBy("seed_no", "token")
+              .agg(F.count_if(~F.col("token").eqNullSafe(F.col("before"))).alias("df"),
+                   F.count(F.lit(1)).alias("total")))
     if n_docs is not None:
-        counts = counts.select("seed_no", F.lit(n_docs).cast("bigint").alias("n_docs"))
-    return counts
+        return totals.where("token <> ''").withColumn("n_docs", F.lit(n_docs).cast("bigint"))
+    work_root(docs.sparkSession)
+    totals = totals.checkpoint()
+    sizes = totals.where("token = ''").select("seed_no", F.col("df").alias("n_docs"))
+    if sizes.count() <= BROADCAST_SOURCES:
+        sizes = F.broadcast(sizes)
+    return totals.where("token <> ''").join(sizes, "seed_no")
 
 
 def document_frequency(docs: DataFrame, group: list[str], terms_col: str = "terms") -> DataFrame:
@@ -67,9 +81,7 @@ def tfidf_scores(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     ``docs``: ``(seed_no, doc_id, terms)`` with non-empty term lists.
     """
     tf = doc_term_frequency(docs, ["seed_no", "doc_id"])
-    df = tf.groupBy("seed_no", "token").agg(F.count(F.lit(1)).alias("df"))
-    n = docs_per_source(tf, n_docs)
-    return (tf.join(df, ["seed_no", "token"]).join(n, "seed_no")
+    return (tf.join(term_totals(docs, n_docs).drop("total"), ["seed_no", "token"])
             .select("seed_no", "doc_id", "token", "tf", "df",
                     idf(F.col("n_docs"), F.col("df")).alias("idf"))
             .withColumn("tfidf", F.col("tf") * F.col("idf")))
@@ -82,11 +94,7 @@ def term_scores(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     one aggregate of ``(df, sum(tf))`` per term is enough; no per-document
     TF-IDF row is materialised or joined.
     """
-    tf = doc_term_frequency(docs, ["seed_no", "doc_id"])
-    stats = tf.groupBy("seed_no", "token").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    n = docs_per_source(tf, n_docs)
-    return (stats.join(n, "seed_no")
+    return (term_totals(docs, n_docs)
             .select("seed_no", "token",
                     (idf(F.col("n_docs"), F.col("df")) * F.col("total") / F.col("df")).alias("avg_tfidf"),
                     F.col("df").cast("double").alias("avg_df")))
