@@ -69,8 +69,10 @@ def tagged_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagged_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged lines of every page, also exported as tab-separated text."""
     out = tagged_text(spark, data_dir)
-    write_delimited(out, new_work_dir(spark, "tagged-text"), "\t")
-    return out
+    path = new_work_dir(spark, "tagged-text")
+    write_delimited(out, path, "\t")
+    back = spark.read.schema(out.schema).option("sep", "\t").option("quote", "").csv(path)
+    return back.select("crawl_no", F.coalesce("tagged", F.lit("")).alias("tagged"))
 
 
 TAGGED_TEXT_EXPORT_SQL = f"""

@@ -62,12 +62,14 @@ SELECT line_no, string_split(line, ' ') AS tokens FROM record_lines
 def marked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records rebuilt from export lines, routed valid or rejected; both
     routes are also written to separate outputs."""
+    return _routed_records(spark, data_dir, new_work_dir(spark, "records"))
+
+
+def _routed_records(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Build the records once, write them to ``path`` with a folder for each route, and read them back."""
     out = rec.build_records(read_table(spark, data_dir, "record_lines"))
-    base = new_work_dir(spark, "records")
-    out.where("valid").drop("raw").write.mode("overwrite").parquet(f"{base}/valid")
-    out.where("NOT valid").select("start_line", "n_fields", "raw").write.mode("overwrite").parquet(
-        f"{base}/rejected")
-    return out
+    out.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 _RECORDS_SQL = """
@@ -93,12 +95,9 @@ MARKED_RECORDS_SQL = _RECORDS_SQL
 def record_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid product records, exported as lines joined by ``<|>``; rejected
     records go with their text and field count to a separate output."""
-    out = rec.build_records(read_table(spark, data_dir, "record_lines"))
     base = new_work_dir(spark, "record-export")
-    valid = out.where("valid").select(*FIELDS)
-    write_lines(valid.select(F.concat_ws("<|>", *FIELDS).alias("value")), "value", f"{base}/valid")
-    out.where("NOT valid").select("start_line", "n_fields", "raw").write.mode("overwrite").parquet(
-        f"{base}/rejected")
+    valid = _routed_records(spark, data_dir, f"{base}/records").where("valid").select(*FIELDS)
+    write_lines(valid.select(F.concat_ws("<|>", *FIELDS).alias("value")), "value", f"{base}/lines")
     return valid
 
 

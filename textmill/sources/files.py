@@ -36,8 +36,8 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 
 
 def save_word_vectors(vectors: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save ``(word, vector array<double>)`` rows as Parquet (optionally per source)."""
-    writer = vectors.write.mode("overwrite")
+    """Save ``(word, vector array<double>)`` rows as Parquet to a new folder (optionally per source)."""
+    writer = vectors.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
