@@ -65,6 +65,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 6
 
 
+def test_a_copy_with_every_fifth_word_replaced_is_found(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, n) for n in (15, 30, 60)]
+    edited = [" ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item.split())) for item in items]
+    docs = spark.createDataFrame([(i, sentence(rng, 50) + " " + t) for i, t in enumerate(edited + items)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs, bench)
+    got = {r.doc_id: [m.item_id for m in r.m] for r in docs.select("doc_id", found.alias("m")).collect()}
+    assert got == {i: [i % 3] for i in range(6)}
+
+
 def test_licences_come_from_notices_and_directories(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "plain"), (3, "a/b/d/COPYING", "Licensed under CC BY-NC 4.0."),
              (4, "a/b/d/e/f.txt", None), (5, "a/b/d/g.txt", "Text. Licensed under the Apache License, Version 2.0."),

@@ -1,6 +1,6 @@
 """Find benchmark items inside training texts, also when edited or paraphrased.
 
-Rare word n-grams of the benchmark are seeds: wherever one occurs in a text,
+The word n-grams of the benchmark are seeds: wherever one occurs in a text,
 the passage around it is aligned with the item by Smith-Waterman.
 """
 
@@ -8,11 +8,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,23 +40,28 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def score_bound(text: np.ndarray, item_words: np.ndarray) -> int:
+    """A score that no alignment of ``text`` with an item of these (sorted) words exceeds.
+
+    Every aligned word that the item does not hold costs at least one point.
+    """
+    known = item_words[np.minimum(np.searchsorted(item_words, text), len(item_words) - 1)] == text
+    sums = np.zeros(len(text) + 1, np.int64)
+    np.cumsum(np.where(known, MATCH, max(MISMATCH, GAP)), out=sums[1:])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 class SeedIndex:
     """Seeds of a block of benchmark items: which n-gram stands where in which item."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], counts: dict[int, int] | None = None,
-                 stretch: int = 3):
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
+        self.item_words = [np.unique(words) for _, words in items]
         self.hasher = WindowHasher(SEED_WORDS)
         places = defaultdict(list)
         for i, (_, words) in enumerate(items):
-            grams = self.hasher(words).tolist()
-            if counts is None:
-                chosen = set(range(len(grams)))
-            else:
-                chosen = {min(range(at, at + stretch), key=lambda j: (counts.get(grams[j], 0), grams[j]))
-                          for at in range(len(grams) - stretch + 1)} or set(range(len(grams)))
-            for j in chosen:
-                places[grams[j]].append((i, j))
+            for j, gram in enumerate(self.hasher(words).tolist()):
+                places[gram].append((i, j))
         self.places = dict(places)
         self.seeds = np.array(sorted(self.places), np.uint64)
         bits = max(16, math.ceil(math.log2(16 * len(self.seeds) + 1)))
@@ -94,6 +97,8 @@ class SeedIndex:
                 else:
                     merged.append([lo, hi])
             for lo, hi in merged:
+                if score_bound(words[lo:hi], self.item_words[i]) < similarity * MATCH * len(item):
+                    continue
                 score, end = align(words[lo:hi], item)
                 if score / (MATCH * len(item)) > best[0]:
                     best = (score / (MATCH * len(item)), lo, lo + end)
@@ -104,21 +109,6 @@ class SeedIndex:
         return sorted(out, key=lambda m: m["item_id"])
 
 
-def _gram_counts(docs: DataFrame, text: str, index) -> dict[int, int]:
-    """In how many texts each n-gram of the indexed items occurs."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(index.value.hits(words_of(t))[1]) for t in batch.column(0).to_pylist()]
-            if found:
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts, pa.int64())],
-                                                 names=["gram", "texts"])
-
-    rows = (docs.select(F.col(text)).mapInArrow(run, "gram long, texts long")
-            .groupBy("gram").agg(F.sum("texts").alias("texts")).collect())
-    return {r["gram"] % 2 ** 64: r["texts"] for r in rows}
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, text: str = "text",
                       block_bytes: int = 32_000_000) -> Column:
     """A column with the benchmark items found in ``text``: an array, empty for clean texts.
@@ -130,9 +120,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     and ``words``, the passage in the text.  Each item is reported once per
     text, where it fits best.  Repeated items are reported once per id.
 
-    Of every three neighbouring n-grams of an item the one found in the fewest
-    texts is a seed, whatever its count, so a passage copied into very many
-    texts is still found in all of them.  Tasks hold the benchmark in blocks of
+    Every n-gram of an item is a seed, so three unchanged words in a row are
+    enough for a passage to be looked at.  It is aligned unless too few of its
+    words are the item's to reach ``similarity``.  Tasks hold the benchmark in blocks of
     about ``block_bytes`` of text; a larger benchmark takes more passes.
     """
     spark = docs.sparkSession
@@ -144,8 +134,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
         hashed = [(r["item_id"], words_of(r["text"])) for r in part]
-        counts = _gram_counts(docs, text, spark.sparkContext.broadcast(SeedIndex(hashed)))
-        index = spark.sparkContext.broadcast(SeedIndex(hashed, counts))
+        index = spark.sparkContext.broadcast(SeedIndex(hashed))
 
         @F.pandas_udf("array<struct<item_id:long,similarity:double,first_word:long,words:long>>")
         def found(texts: pd.Series) -> pd.Series:
