@@ -76,6 +76,16 @@ def test_a_copy_with_every_fifth_word_replaced_is_found(spark):
     assert got == {i: [i % 3] for i in range(6)}
 
 
+def test_all_texts_of_an_item_id_are_searched_for(spark):
+    rng = random.Random(10)
+    items = [sentence(rng, 20) for _ in range(3)]
+    docs = spark.createDataFrame([*enumerate([*items, items[0] + " " + items[1]])], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, items[0]), (1, items[1]), (1, items[1]), (2, items[2])], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs, bench)
+    got = {r.doc_id: [m.item_id for m in r.m] for r in docs.select("doc_id", found.alias("m")).collect()}
+    assert got == {0: [1], 1: [1], 2: [2], 3: [1]}
+
+
 def test_licences_come_from_notices_and_directories(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "plain"), (3, "a/b/d/COPYING", "Licensed under CC BY-NC 4.0."),
              (4, "a/b/d/e/f.txt", None), (5, "a/b/d/g.txt", "Text. Licensed under the Apache License, Version 2.0."),

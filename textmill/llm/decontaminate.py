@@ -85,8 +85,8 @@ class SeedIndex:
             for i, offset in self.places[seed]:
                 size = len(self.items[i][1])
                 spans[i].append((max(0, at - offset - size // 2), at - offset + size + size // 2 + 1))
-        out = []
-        for i, ranges in spans.items():
+        out = {}
+        for i, ranges in sorted(spans.items()):
             item_id, item = self.items[i]
             best = (0.0, 0, 0)
             ranges.sort()
@@ -102,11 +102,11 @@ class SeedIndex:
                 score, end = align(words[lo:hi], item)
                 if score / (MATCH * len(item)) > best[0]:
                     best = (score / (MATCH * len(item)), lo, lo + end)
-            if best[0] >= similarity:
+            if best[0] >= similarity and (item_id not in out or best[0] > out[item_id]["similarity"]):
                 _, length = align(words[best[1]:best[2]][::-1], item[::-1])
-                out.append({"item_id": item_id, "similarity": best[0], "first_word": best[2] - length,
-                            "words": length})
-        return sorted(out, key=lambda m: m["item_id"])
+                out[item_id] = {"item_id": item_id, "similarity": best[0], "first_word": best[2] - length,
+                                "words": length}
+        return sorted(out.values(), key=lambda m: m["item_id"])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, text: str = "text",
@@ -118,7 +118,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     ``similarity`` (alignment score against that of a full copy; half of the
     item copied, or a third of its words replaced, gives 0.5), ``first_word``
     and ``words``, the passage in the text.  Each item is reported once per
-    text, where it fits best.  Repeated items are reported once per id.
+    text, where it fits best.  All texts that share an id are searched for, and
+    the one that fits best is reported.
 
     Every n-gram of an item is a seed, so three unchanged words in a row are
     enough for a passage to be looked at.  It is aligned unless too few of its
@@ -127,12 +128,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """
     spark = docs.sparkSession
     items = (benchmark.where("item_id is not null and text is not null")
-             .groupBy("item_id").agg(F.max("text").alias("text")))
+             .select("item_id", "text").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     columns = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         hashed = [(r["item_id"], words_of(r["text"])) for r in part]
         index = spark.sparkContext.broadcast(SeedIndex(hashed))
 
