@@ -61,3 +61,13 @@ def test_mix_reaches_its_weights(spark):
     counts = [r["count"] for r in mix.where("source = 'small'").groupBy("doc_id").count().collect()]
     assert abs(sum(c * c for c in counts) / 100 - (40 ** 2 + 40)) < 400  # variance of a Poisson distribution of mean 40
     assert mixing.poisson_mix(docs.limit(0), weights).count() == 0
+
+
+def test_copies_at_a_high_rate_are_poisson_counts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "small") for i in range(200)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("small", 1.0)], "source string, weight double")
+    mix = mixing.poisson_mix(docs, weights, total=200_000)
+    counts = [r["count"] for r in mix.groupBy("doc_id").count().collect()]
+    mean = sum(counts) / 200
+    assert len(counts) == 200 and abs(mean - 1000) < 10
+    assert 700 < sum((n - mean) ** 2 for n in counts) / 199 < 1400
