@@ -86,6 +86,27 @@ def test_near_copies_match_brute_force(spark):
     assert sum(r.kept for r in got) == len(set(label))
 
 
+def test_links_in_a_dense_group_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 40_000)
+    template, texts = words(50, 200), []
+    for i in range(600):  # one template, many fillings: 0.77 to each other, pairs of neighbours above 0.8
+        filling = words(1000 + i, 26)
+        texts.append(" ".join(template + filling))
+        if i % 10 == 0:
+            texts.append(" ".join(template + filling[:7] + words(5000 + i, 19)))
+    texts += [t + " again and again and again and again and again" for t in texts[:40]]
+    hasher = WindowHasher(5)
+    sets = [near_dedup.shingles(t, hasher) for t in texts]
+    label = np.arange(len(texts))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and near_dedup.probability_jaccard(sets[i], sets[j]) >= 0.8:
+                label[label == max(label[i], label[j])] = min(label[i], label[j])
+    assert 300 < len(set(label.tolist())) < len(texts) - 60
+    got = near_dedup.near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label.tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect()}

@@ -23,6 +23,8 @@ from textmill.llm.hashing import WindowHasher, mix, text_blocks, word_hashes
 
 PUNCTUATION = b".,;:!?\"'()[]"
 BLOCK_CHARS = 4_000_000
+#: Shingles of a block of a family, and how many sets one is compared with at a time.
+BLOCK_BYTES, CHUNK = 256_000, 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -201,14 +203,98 @@ def _star_links(members: DataFrame, sets: DataFrame, similarity: float, rounds:
     return links
 
 
+def _families(open_: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join nodes that share a long band with nodes of other components: ``node``, ``family``."""
+    banded = checkpointed(_long_bands(sets.join(open_, "node", "left_semi")).join(open_, "node"))
+    divided = (banded.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.min("node").alias("b"))
+               .where("x <> y").select("bucket", "b"))
+    stars = connected_components(banded.join(divided, "bucket").select(F.col("node").alias("a"), "b"))
+    return stars.union(stars.select("root", "root")).distinct().toDF("node", "family")
+
+
+def links_between(first: np.ndarray, second: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]],
+                  roots: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the components of all similar pairs of ``first`` and ``second`` (places in ``sets``).
+
+    Each set is compared with ``CHUNK`` others at a time.  For a common element
+    d, sum_e max(x_e / x_d, y_e / y_d) is at least the same sum with x_e / x_d
+    for every common e.  That bounds the similarity, exactly where all weights
+    are 1; pairs above the threshold are then verified.
+    """
+    links, roots = [], roots.copy()
+    _, column, counts = np.unique(np.concatenate([h for h, _ in sets]), return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) - 1
+    ends = np.cumsum([len(h) for h, _ in sets])[:-1]
+    columns, weights = [], []
+    for at, (_, w) in zip(np.split(column, ends), sets):
+        held = counts[at] > 1
+        columns.append(shared[at[held]])
+        weights.append(w[held].astype(np.float32))
+    totals = np.array([w.sum() for _, w in sets], np.float32)
+    for start in range(0, len(second), CHUNK):
+        others = second[start:start + CHUNK]
+        table = np.zeros((int((counts > 1).sum()), len(others)), np.float32)
+        for j, other in enumerate(others):
+            table[columns[other], j] = weights[other]
+        for i in first:
+            if (roots[others] == roots[i]).all():
+                continue
+            x, y = weights[i][:, None], table[columns[i]]
+            alone = totals[others] - y.sum(axis=0)
+            if (x == 1).all() and totals[i] == len(sets[i][0]) and y.max(initial=0) <= 1:
+                bound = (totals[others] - alone) / (totals[i] + alone)
+            else:
+                bound = (x * y / (totals[i] * y + alone * x + np.float32(1e-9))).sum(axis=0)
+            for other in others[(bound >= similarity - 1e-3) & (roots[others] != roots[i])]:
+                if roots[other] != roots[i] and probability_jaccard(sets[i], sets[other]) >= similarity:
+                    links.append((i, other))
+                    roots[roots == roots[other]] = roots[i]
+    return links
+
+
+def _family_links(families: DataFrame, open_: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare all nodes of a family that are in different components.
+
+    Families are cut into blocks of about ``BLOCK_BYTES`` and every pair of
+    blocks is a group of its own, so a large family is dealt over all tasks.
+    The nodes of its largest component do not meet each other.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        block, low, high = (table.column(c).to_numpy() for c in ("block", "low", "high"))
+        _, roots = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)
+        found = links_between(np.flatnonzero(block == low), np.flatnonzero(block == high),
+                              [unpack(b) for b in table.column("shingles").to_pylist()], roots, similarity)
+        nodes = table.column("node")
+        return pa.table({name: nodes.take(pa.array([int(link[k]) for link in found], pa.int64()))
+                         for k, name in enumerate("ab")})
+
+    placed = checkpointed(families.join(open_, "node").join(sets, "node"))
+    size = F.sum(F.octet_length("shingles"))
+    blocks = lambda total: F.greatest(F.lit(1), F.ceil(total / BLOCK_BYTES)).cast("int")
+    cuts = (placed.groupBy("family", "root").agg(size.alias("size"))
+            .groupBy("family").agg(F.sum("size").alias("total"), F.max(F.struct("size", "root")).alias("main"))
+            .select("family", F.col("main.root").alias("main"), blocks(F.col("main.size")).alias("inner"),
+                    blocks(F.col("total") - F.col("main.size")).alias("outer")))
+    is_main, place = F.col("root") == F.col("main"), F.xxhash64("node")
+    met = placed.join(cuts, "family").select(
+        "family", "node", "root", "shingles",
+        F.when(is_main, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(is_main, 0).otherwise(F.col("inner")))).alias("_with"))
+    keys = ["family", "low", "high"]
+    dealt = met.withColumns({"low": F.least("block", "_with"), "high": F.greatest("block", "_with")}).drop("_with")
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, *keys).groupBy(*keys).applyInArrow(run, "a binary, b binary")
+
+
 def _links(members: DataFrame, sets: DataFrame, similarity: float, rounds: int) -> DataFrame:
     """Verified links that connect the similar nodes of every bucket.
 
-    Comparing all pairs of a bucket would grow with the square of a large
-    group, so nodes are compared with pivots.  Where a bucket still holds
-    several components, its nodes are sketched again in longer bands.  Those
-    buckets hold little but truly similar nodes, and each node meets dozens of
-    them, every one with another pivot, taken from the largest component there.
+    Nodes are first compared with pivots, which joins most near-copies at
+    little cost.  Where a bucket still holds several components, its nodes are
+    sketched again in longer bands, which hold little but truly similar nodes.
+    Nodes that meet there, directly or through others, are a family, and all
+    its nodes of different components are compared.  In a large family of texts
+    just below the threshold that work grows with the square of its size.
     """
     links = _star_links(members.withColumn("root", F.col("node")).withColumn("rank", F.lit(0)),
                         sets, similarity, rounds)
@@ -219,11 +305,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float, rounds: int)
     open_ = checkpointed(placed.join(divided, "bucket").select("node", "root").distinct())
     if open_.isEmpty():
         return links
-    sizes = open_.groupBy("root").agg(F.count("*").alias("size"))
-    tight = checkpointed(open_.join(sizes, "root").join(_long_bands(sets.join(open_, "node", "left_semi")), "node")
-                         .select("bucket", "node", "root", F.struct("size", F.xxhash64("node", "bucket")).alias("rank")))
     return (roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            .union(_star_links(tight, sets, similarity, rounds)))
+            .union(checkpointed(_family_links(_families(open_, sets), open_, sets, similarity))))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 24,
