@@ -98,6 +98,18 @@ def test_licences_come_from_notices_and_directories(spark):
     assert licenses.file_licences(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
 
 
+def test_licence_texts_and_headers_are_told_apart(spark):
+    texts = licenses.licence_texts()
+    files = [(name, f"{name}/LICENSE", "Copyright (c) 2020 Some Author\n\n" + found[0]) for name, found in texts.items()]
+    comment = lambda text: "".join(f"# {line}\n" for line in text.replace(". ", ".\n").split("\n")) + "import this\n"
+    files += [(name, f"src/{name}.py", comment(text)) for name, text in licenses.HEADERS.items()]
+    files += [("BSD-2-Clause", "src/two.py", comment(texts["BSD-2-Clause"][0])),
+              ("GPL-2.0", "src/a.txt", "GNU General Public License, version 2"),
+              ("GPL-3.0", "src/b.txt", "GNU General Public License, version 3")]
+    rows = licenses.file_licences(spark.createDataFrame(files, "doc_id string, path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {path: name for name, path, _ in files}
+
+
 def test_languages_fuse_text_and_context(spark):
     rng = random.Random(4)
     say = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))

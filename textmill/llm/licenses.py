@@ -1,7 +1,9 @@
-"""Find the licence of every file: notices by TF-IDF similarity, the rest by directory."""
+"""Find the licence of every file: texts and notices by TF-IDF similarity, the rest by directory."""
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +15,41 @@ NOTICES = {
                    "you may not use this file except in compliance with the Apache License"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0": ["GNU General Public License, version 3",
+                "This work is licensed under the GNU General Public License, version 3",
                 "This program is free software: you can redistribute it under the terms of the GNU General Public License"],
+    "GPL-2.0": ["GNU General Public License, version 2",
+                "This work is licensed under the GNU General Public License, version 2"],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license",
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "ISC": ["Released under the ISC License"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense"],
+    "Zlib": ["Released under the zlib License"],
+    "MPL-1.1": ["This file is subject to the terms of the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
 }
+_FREE = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as "
+         "published by the Free Software Foundation; either version {1} of the License, or (at your option) any later "
+         "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+         "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. "
+         "You should have received a copy of the GNU {0} along with this program.")
+#: Usual headers of source files that are longer than a sentence.
+HEADERS = {
+    "GPL-2.0": _FREE.format("General Public License", "2"), "GPL-3.0": _FREE.format("General Public License", "3"),
+    "LGPL-2.1": _FREE.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _FREE.format("Lesser General Public License", "3"),
+    "AGPL-3.0": _FREE.format("Affero General Public License", "3"),
+}
 #: Only sentences with one of these words can be notices.
-NOTICE_WORDS = r"(?i)licen[sc]e|redistribut|permission is hereby|creative commons|public domain"
+NOTICE_WORDS = r"(?i)licen[sc]e|redistribut|permission (is|to use)|creative commons|public domain"
 LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
 
@@ -34,10 +57,21 @@ def _tokens(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
-def match_notices(notices: DataFrame, similarity: float) -> DataFrame:
+def licence_texts() -> dict[str, list[str]]:
+    """Full texts and long headers by SPDX identifier."""
+    found = {f.name.removesuffix(".txt"): [f.read_text("utf-8")]
+             for f in package_files("textmill.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
+    # The Affero licence is the GPL under another name, with one more duty in section 13.
+    found["AGPL-3.0"] = [found["GPL-3.0"][0].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")]
+    for name, header in HEADERS.items():
+        found[name].append(header)
+    return found
+
+
+def match_notices(notices: DataFrame, similarity: float, known_texts: dict[str, list[str]] = NOTICES) -> DataFrame:
     """The template nearest to each distinct ``notice`` (with its ``count``), by TF-IDF cosine."""
     templates = notices.sparkSession.createDataFrame(
-        [(name, i, text) for name, texts in NOTICES.items() for i, text in enumerate(texts)],
+        [(name, i, text) for name, texts in known_texts.items() for i, text in enumerate(texts)],
         "licence string, variant int, text string")
     words = lambda df, keys, text: (df.select(*keys, F.explode(_tokens(text)).alias("token"))
                                     .groupBy(*keys, "token").agg(F.count("*").alias("tf")))
@@ -59,11 +93,21 @@ def match_notices(notices: DataFrame, similarity: float) -> DataFrame:
     return close.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
 
 
-def file_licences(files: DataFrame, similarity: float = 0.6) -> DataFrame:
+def _whole_text() -> Column:
+    """All of a licence file, or the comment that another file begins with."""
+    lines = F.split("text", "\n")
+    end = F.array_position(F.transform(lines, lambda s: s.rlike(r"^\s*(#|//|\*|--|;|%)")), False)
+    leading = F.when(end > 0, F.array_join(F.slice(lines, 1, F.greatest(end - 1, F.lit(0)).cast("int")), "\n")).otherwise(F.col("text"))
+    return (F.when(F.substring_index("path", "/", -1).rlike(LICENCE_FILE), F.col("text"))
+            .when(F.col("text").rlike(r"^\s*/\*"), F.substring_index("text", "*/", 1)).otherwise(leading))
+
+
+def file_licences(files: DataFrame, similarity: float = 0.6, text_similarity: float = 0.85) -> DataFrame:
     """Give every file of ``files`` (``doc_id``, ``path``, ``text``) its licence.
 
-    Each sentence of a text that could be a notice is compared with the known
-    notices; inverse document frequencies come from all notices found.  A file
+    Licence files and the comments that files begin with are compared as a whole
+    with the licence texts, and count first from ``text_similarity`` on.  Each
+    sentence of a text that could be a notice is compared with the known notices; inverse document frequencies come from all notices found.  A file
     without a notice takes the licence of the nearest directory above it that
     holds a licence file (LICENSE, COPYING, NOTICE) with one.
 
@@ -80,9 +124,13 @@ def file_licences(files: DataFrame, similarity: float = 0.6) -> DataFrame:
     sentences = F.filter(F.split(F.col("text"), r"\n|(?<=[.!?])\s+"), lambda s: s.rlike(NOTICE_WORDS))
     lines = checkpointed(files.where(F.col("text").rlike(NOTICE_WORDS))
                          .select("doc_id", "path", F.explode(F.array_distinct(sentences)).alias("notice")))
-    matched = match_notices(lines.groupBy("notice").count(), similarity)
-    best = F.max(F.struct("similarity", "licence"))
-    own = checkpointed(lines.join(matched, "notice").groupBy("doc_id", "path").agg(best.alias("own")))
+    wholes = checkpointed(files.where(F.col("text").rlike(NOTICE_WORDS)).select("doc_id", "path", _whole_text().alias("notice"))
+                          .where(F.col("notice").rlike(NOTICE_WORDS)))
+    matched = lines.join(match_notices(lines.groupBy("notice").count(), similarity), "notice").withColumn("whole", F.lit(False))
+    alike = match_notices(wholes.groupBy("notice").count(), text_similarity, licence_texts())
+    matched = matched.unionByName(wholes.join(alike, "notice").withColumn("whole", F.lit(True)))
+    best = F.max(F.struct("whole", "similarity", "licence"))
+    own = checkpointed(matched.groupBy("doc_id", "path").agg(best.alias("own")))
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     holders = (own.where(F.substring_index("path", "/", -1).rlike(LICENCE_FILE))
