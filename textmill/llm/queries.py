@@ -6,13 +6,14 @@ Every function takes the session and the folder and returns a DataFrame.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import (archives, chat, decontaminate, exact_dedup, language_id, mixing, near_dedup, passage_dedup,
-                          toxicity)
+from textmill.llm import (archives, bpe, chat, decontaminate, exact_dedup, infilling, language_id, mixing, near_dedup,
+                          passage_dedup, toxicity, whitening)
 from textmill.session import new_work_dir
 from textmill.sources.tables import read_table
 
@@ -81,6 +82,54 @@ def languages_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
 
 
+def _sha256(text: Column) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn half of all documents into fill-in-the-middle examples, with digests of the example and of the text in it."""
+    example = infilling.infilling_example("doc_id", "text").alias("example")
+    made = read_table(spark, data_dir, "documents").select("doc_id", example).select("doc_id", "example.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                       _sha256(infilling.original_text("form", "output")).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, in steps of 1/64, and list up to 32 components of each vector."""
+    steps = F.transform("embedding", lambda c: F.floor(F.lit(64.0) * c.cast("double")) + 1_000_000)
+    rows = (read_table(spark, data_dir, "embeddings").where(whitening.is_finite_vector("embedding"))
+            .select("vec_id", steps.alias("steps")))
+    fit = whitening.fit_whitening(rows, "steps")
+    shape = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], shape)
+    # Squares of n * x - S outgrow a long before their sum is asked for one.
+    exact = lambda number: number.cast("decimal(38,0)")
+    sums = F.array(*(exact(F.lit(int(s))) for s in fit.sums))
+    apart = F.transform(F.arrays_zip(F.col("steps").alias("x"), sums.alias("s")), lambda z: z["x"] * F.lit(fit.n) - z["s"])
+    deviation = F.aggregate(apart, exact(F.lit(0)), lambda total, a: exact(total + a * a)).try_cast("long")
+    explained = F.array(*(F.lit(float(e / fit.variance)) for e in fit.values)).cast("array<double>")
+    parts = F.arrays_zip(fit.apply("steps").alias("whitened"), explained.alias("explained"))
+    return (rows.select("vec_id", deviation.alias("deviation"), F.posexplode(parts).alias("place", "part"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation",
+                    "part.whitened", "part.explained", F.lit(fit.identity_error(rows, "steps")).alias("identity_error")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode all documents as tokens and decode these again, with digests of both.
+
+    ``vocabulary`` is the path of a tokenizer file; by default ``byte_bpe_50k.json``
+    in the folder that ``TOKENIZER_DIR`` names.  It is read once, by the driver.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, "text", definition).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                        _sha256(bpe.decode(spark, "ids", definition)).alias("decoded_sha256"))
+
+
 def chat_digests(events: DataFrame) -> DataFrame:
     """Format the chats of an event log, read them back and give digests of what they say.
 
