@@ -103,11 +103,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shape = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     if fit is None:
         return spark.createDataFrame([], shape)
-    # Squares of n * x - S outgrow a long before their sum is asked for one.
-    exact = lambda number: number.cast("decimal(38,0)")
-    sums = F.array(*(exact(F.lit(int(s))) for s in fit.sums))
-    apart = F.transform(F.arrays_zip(F.col("steps").alias("x"), sums.alias("s")), lambda z: z["x"] * F.lit(fit.n) - z["s"])
-    deviation = F.aggregate(apart, exact(F.lit(0)), lambda total, a: exact(total + a * a)).try_cast("long")
+    apart = F.zip_with("steps", F.array(*(F.lit(int(s)).cast("long") for s in fit.sums)), lambda x, s: x * F.lit(fit.n) - s)
+    # A sum of squares that no longer fits a long becomes null.
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
     explained = F.array(*(F.lit(float(e / fit.variance)) for e in fit.values)).cast("array<double>")
     parts = F.arrays_zip(fit.apply("steps").alias("whitened"), explained.alias("explained"))
     return (rows.select("vec_id", deviation.alias("deviation"), F.posexplode(parts).alias("place", "part"))
