@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step works on; a single longer text is a block of its own.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -19,20 +19,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[ends[0]:ends[-1]], ends - ends[0]
 
 
-def in_blocks(work: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
-    """Apply ``work`` to slices of ``texts`` (and of the columns beside it) of about ``BLOCK_BYTES`` each."""
-    _, ends = text_bytes(texts)
-    done, start = [], 0
-    while start < len(texts) or not done:
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_BYTES, "right")) - 1)
-        size = min(stop, len(texts)) - start
-        done.append(work(*(column.slice(start, size) for column in (texts, *others))))
-        start += max(size, 1)
-    return pa.concat_arrays(done)
+def in_blocks(batches: Iterator) -> Iterator[tuple[pa.Array, ...]]:
+    """Cut batches of texts, and the columns beside them, into blocks of about ``BLOCK_BYTES``.
 
-
-def per_batch(work: Callable[..., pa.Array], batches: Iterator) -> Iterator[pa.Array]:
-    """``in_blocks`` for every batch of one column, or of a tuple of columns whose first holds the texts."""
+    A batch is one column, or a tuple of columns whose first holds the texts.
+    Null texts come as empty ones.
+    """
     for batch in batches:
         texts, *others = batch if isinstance(batch, tuple) else (batch,)
-        yield in_blocks(work, texts.cast(pa.string()).fill_null(""), *others)
+        texts = texts.cast(pa.string()).fill_null("")
+        _, ends = text_bytes(texts)
+        start = 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_BYTES, "right")) - 1)
+            yield tuple(column.slice(start, stop - start) for column in (texts, *others))
+            start = stop

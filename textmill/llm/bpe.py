@@ -10,8 +10,8 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.arrow_text import per_batch, text_bytes
+from textmill.llm.arrow_text import in_blocks, text_bytes
 
 _SPACE, _OTHER = r"\p{White_Space}", r"[^\p{White_Space}\p{L}\p{N}]"
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?{_OTHER}+|{_SPACE}+(?![^{_SPACE}])|{_SPACE}+")
 #: Encoded fragments are remembered up to this length, and up to this many.
-KEPT_BYTES, KEPT_FRAGMENTS = 64, 300_000
+KEPT_BYTES, KEPT_FRAGMENTS = 64, 400_000
 #: Words of more bytes are merged with a queue, whose cost does not grow with the square of their length.
 LONG_WORD = 200
 
@@ -126,7 +126,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.joined = vocabulary.joined_pairs()
         self.special = re.compile(b"|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) or b"(?!)")
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def cuts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where fragments begin: at texts, at certain cuts and around special tokens."""
@@ -140,15 +140,15 @@ class Encoder:
                 cut[[start, end]] = True
         return np.flatnonzero(cut[:-1])
 
-    def fragment(self, piece: bytes) -> list[int]:
-        """The tokens of one fragment."""
+    def fragment(self, piece: bytes) -> bytes:
+        """The tokens of one fragment, four bytes each."""
         found = self.known.get(piece)
         if found is None:
             if piece in self.vocabulary.special:
                 ids = [self.vocabulary.special[piece]]
             else:
                 ids = [i for word in WORDS.findall(piece.decode()) for i in self.vocabulary.merge(word.encode())]
-            found = ids
+            found = array("i", ids).tobytes()
             if len(piece) <= KEPT_BYTES:
                 if len(self.known) >= KEPT_FRAGMENTS:
                     self.known.clear()
@@ -163,12 +163,14 @@ class Encoder:
         coded = pieces.dictionary_encode()
         which = coded.indices.to_numpy()
         tokens = [self.fragment(piece) for piece in coded.dictionary.to_pylist()]
-        sizes = np.array([len(t) for t in tokens], np.int64)
-        flat = np.fromiter(chain.from_iterable(tokens), np.int32)
-        counts = sizes[which]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])]
-        return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(starts, ends)], pa.int32()), pa.array(ids, pa.int32()))
+        sizes = np.array([len(t) // 4 for t in tokens], np.int32)
+        known = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(tokens))])
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
+        before = np.zeros(len(which) + 1, np.int32)
+        np.cumsum(sizes[which], out=before[1:])
+        places = np.repeat(begins[which] - before[:-1], sizes[which])
+        places += np.arange(len(places), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(starts, ends)]), known.take(pa.array(places)))
 
 
 def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
@@ -182,7 +184,9 @@ def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from per_batch(Encoder(Vocabulary(shared.value)), batches)
+        encoder = Encoder(Vocabulary(shared.value))
+        for texts, in in_blocks(batches):
+            yield encoder(texts)
 
     return ids(text)
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textmill.llm.arrow_text import per_batch
+from textmill.llm.arrow_text import in_blocks
 
 UNIT = rb"([ \t-\r]*[^ \t-\r]+|[ \t-\r]+)"
 #: A byte that no UTF-8 text holds.
@@ -81,7 +81,8 @@ def infilling_example(doc_id: str | Column, text: str | Column, seed: int = 42,
 
     @F.arrow_udf(EXAMPLE)
     def arrange(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        yield from per_batch(cut_and_arrange, batches)
+        for block in in_blocks(batches):
+            yield cut_and_arrange(*block)
 
     return arrange(text, form, draw(0), draw(1))
 
