@@ -45,12 +45,12 @@ def test_tokens_equal_those_of_the_library(definition):
 
 def test_encoded_texts_decode_to_themselves(spark, definition):
     docs = odd_docs(spark).withColumn("ids", bpe.encode(spark, "text", definition))
-    for row in docs.withColumn("back", bpe.decode(spark, "ids", definition)).collect():
+    for row in docs.withColumn("back", bpe.decode("ids", definition)).collect():
         assert row["back"] == (row["text"] or "")
     library = Tokenizer.from_str(definition)
     lists = [[0, 255, 162], [], [50256, 400], list(range(120, 260))]
     frame = spark.createDataFrame([(x,) for x in [*lists, None]], "ids array<int>")
-    got = [r[0] for r in frame.select(bpe.decode(spark, "ids", definition)).collect()]
+    got = [r[0] for r in frame.select(bpe.decode("ids", definition)).collect()]
     assert got == [*(library.decode(x, skip_special_tokens=False) for x in lists), ""]
 
 

@@ -191,24 +191,15 @@ def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
     return ids(text)
 
 
-def decode(spark: SparkSession, ids: str | Column, definition: str) -> Column:
+def decode(ids: str | Column, definition: str) -> Column:
     """The text of each list of token ids, special tokens included.
 
     Unknown and null ids are skipped, bytes that are no UTF-8 become U+FFFD, and
-    a null list gives an empty text.
+    a null list gives an empty text.  No Python worker is needed: each token is
+    looked up as a string of one character per byte.
     """
-    shared = spark.sparkContext.broadcast(definition)
-
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Vocabulary(shared.value).tokens
-        table = pa.array([*tokens, b""], pa.binary())
-        for lists in batches:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens))
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            data, ends = text_bytes(table.take(pa.array(known)))
-            bounds = ends[np.concatenate([[0], np.cumsum(sizes)])]
-            yield pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
-
-    return texts(ids)
+    ids = F.col(ids) if isinstance(ids, str) else ids
+    between = chr(0x100)
+    tokens = F.split(F.lit(between.join(token.decode("latin-1") for token in Vocabulary(definition).tokens)), between)
+    held = F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), "")
+    return F.coalesce(F.make_valid_utf8(F.encode(held, "ISO-8859-1").cast("string")), F.lit(""))

@@ -125,7 +125,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, "text", definition).alias("ids"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                        _sha256(bpe.decode(spark, "ids", definition)).alias("decoded_sha256"))
+                        _sha256(bpe.decode("ids", definition)).alias("decoded_sha256"))
 
 
 def chat_digests(events: DataFrame) -> DataFrame:
