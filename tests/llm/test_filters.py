@@ -110,6 +110,23 @@ def test_licence_texts_and_headers_are_told_apart(spark):
     assert {r.path: r.licence for r in rows} == {path: name for name, path, _ in files}
 
 
+def test_licences_are_known_by_their_names(spark):
+    files = [(name, f"src/{name}.c", f"// SPDX-License-Identifier: {name}\nint x;") for name in licenses.NOTICES]
+    files += [("GPL-2.0", "src/later.c", "# SPDX-License-Identifier: GPL-2.0-or-later"),
+              ("Apache-2.0", "a.md", "A tool. Released under Apache 2.0."), ("GPL-3.0", "b.md", "Released under GPLv3"),
+              (None, "c.md", "Er kam mit dem Zug."), (None, "d.md", "SPDX-License-Identifier: LicenseRef-Own")]
+    rows = licenses.file_licences(spark.createDataFrame(files, "doc_id string, path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {path: name for name, path, _ in files}
+
+
+def test_a_very_long_licence_file(spark):
+    rng = random.Random(8)
+    long_text = licenses.licence_texts()["MIT"][0] + " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(50_000))
+    files = [(1, "LICENSE", long_text), (2, "a.txt", None), (2, "a.txt", None), (None, None, "Released under the MIT License")]
+    rows = licenses.file_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert len(rows) == len(files) and {r.licence for r in rows if r.doc_id is None} == {"MIT"}
+
+
 def test_languages_fuse_text_and_context(spark):
     rng = random.Random(4)
     say = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))

@@ -7,7 +7,7 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.frames import checkpointed
+from textmill.llm.frames import ScratchTable, checkpointed
 
 #: Usual short notices by SPDX identifier.
 NOTICES = {
@@ -48,8 +48,14 @@ HEADERS = {
     "LGPL-3.0": _FREE.format("Lesser General Public License", "3"),
     "AGPL-3.0": _FREE.format("Affero General Public License", "3"),
 }
-#: Only sentences with one of these words can be notices.
-NOTICE_WORDS = r"(?i)licen[sc]e|redistribut|permission (is|to use)|creative commons|public domain"
+#: Spellings of licence names that differ from their SPDX identifiers.
+SHORT_NAMES = {"GPL-2.0": ["GPLv2", "GPL-2.0-only", "GPL-2.0-or-later"], "GPL-3.0": ["GPLv3", "GPL-3.0-only", "GPL-3.0-or-later"],
+               "LGPL-2.1": ["LGPLv2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"],
+               "LGPL-3.0": ["LGPLv3", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+               "AGPL-3.0": ["AGPLv3", "AGPL-3.0-only", "AGPL-3.0-or-later"]}
+#: Only sentences with one of these words can be notices: words and names that the templates are known by.
+NOTICE_WORDS = (r"(?i)licen[sc]e|redistribut|permission (is|to use)|creative commons|public domain|"
+                r"\b([al]?gpl(v[0-9.]+)?|apache|bsd|mpl|mozilla|zlib)\b|(?-i:\b(MIT|ISC|CC0|CC BY)\b)")
 LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
 
@@ -68,22 +74,34 @@ def licence_texts() -> dict[str, list[str]]:
     return found
 
 
-def match_notices(notices: DataFrame, similarity: float, known_texts: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """The template nearest to each distinct ``notice`` (with its ``count``), by TF-IDF cosine."""
-    templates = notices.sparkSession.createDataFrame(
+def known_notices() -> dict[str, list[str]]:
+    """Short notices by SPDX identifier: usual sentences, and each name as headers and files state it."""
+    return {licence: [*texts, f"Released under {licence.replace('-', ' ')}",
+                      *(said for name in [licence, *SHORT_NAMES.get(licence, [])]
+                        for said in (f"SPDX-License-Identifier: {name}", f"Released under {name}"))]
+            for licence, texts in NOTICES.items()}
+
+
+def match_notices(found: DataFrame, similarity: float, known_texts: dict[str, list[str]]) -> DataFrame:
+    """The template nearest to each notice by TF-IDF cosine: ``notice``, ``similarity``, ``licence``.
+
+    ``found`` has the rows ``notice`` (a digest) and ``text``.  Every distinct
+    text is compared once; its words carry the digest instead of the text.
+    """
+    templates = found.sparkSession.createDataFrame(
         [(name, i, text) for name, texts in known_texts.items() for i, text in enumerate(texts)],
         "licence string, variant int, text string")
-    words = lambda df, keys, text: (df.select(*keys, F.explode(_tokens(text)).alias("token"))
-                                    .groupBy(*keys, "token").agg(F.count("*").alias("tf")))
-    found = words(notices, ["notice", "count"], "notice")
-    total = notices.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
-    known = words(templates, ["licence", "variant"], "text")
-    seen = found.groupBy("token").agg(F.sum("count").alias("df"))
+    words = lambda df, keys: (df.select(*keys, F.explode(_tokens("text")).alias("token"))
+                              .groupBy(*keys, "token").agg(F.count("*").alias("tf")))
+    distinct = found.groupBy("notice").agg(F.any_value("text").alias("text"), F.count("*").alias("count"))
+    held = checkpointed(words(distinct, ["notice", "count"]))
+    total = found.agg(F.count("*").alias("total"))
+    seen = held.groupBy("token").agg(F.sum("count").alias("df"))
     weigh = lambda df, name: (df.join(seen, "token", "left").join(F.broadcast(total))
                               .withColumn(name, F.col("tf") * (1 + F.log((F.col("total") + 1)
                                                                          / (F.coalesce("df", F.lit(0)) + 1))))
                               .drop("tf", "df", "total", "count"))
-    x, y = weigh(found, "x"), weigh(known, "y")
+    x, y = weigh(held, "x"), weigh(words(templates, ["licence", "variant"]), "y")
     norm = lambda df, keys, name: df.groupBy(*keys).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias(f"norm_{name}"))
     close = (x.join(y, "token").groupBy("notice", "licence", "variant").agg(F.sum(F.col("x") * F.col("y")).alias("dot"))
              .join(norm(x, ["notice"], "x"), "notice").join(norm(y, ["licence", "variant"], "y"), ["licence", "variant"])
@@ -107,30 +125,41 @@ def file_licences(files: DataFrame, similarity: float = 0.6, text_similarity: fl
 
     Licence files and the comments that files begin with are compared as a whole
     with the licence texts, and count first from ``text_similarity`` on.  Each
-    sentence of a text that could be a notice is compared with the known notices; inverse document frequencies come from all notices found.  A file
-    without a notice takes the licence of the nearest directory above it that
+    sentence of a text that could be a notice is compared with the known notices;
+    inverse document frequencies come from all notices found.  A file without a
+    notice takes the licence of the nearest directory above it that
     holds a licence file (LICENSE, COPYING, NOTICE) with one.
 
     Returns one row per input row: ``doc_id``, ``path``, ``licence`` (SPDX
     identifier or null), ``similarity``, ``origin`` (``notice``, ``directory``
     or null) and ``directory`` inherited from.  Of several notices the most
     similar counts, on ties the last name in order.  A null or empty text has no
-    notice, a null path no directory.
+    notice, a null path no directory.  Rows that repeat both id and path are one
+    file: they share the best licence found in any of their texts.
 
     Equal sentences are compared once, and directories rather than files look
     for ancestors, so neither a notice nor a directory shared by very many
     files costs more than its rows.
     """
+    scratch: list[ScratchTable] = []
+    may_hold = files.where(F.col("text").rlike(NOTICE_WORDS))
     sentences = F.filter(F.split(F.col("text"), r"\n|(?<=[.!?])\s+"), lambda s: s.rlike(NOTICE_WORDS))
-    lines = checkpointed(files.where(F.col("text").rlike(NOTICE_WORDS))
-                         .select("doc_id", "path", F.explode(F.array_distinct(sentences)).alias("notice")))
-    wholes = checkpointed(files.where(F.col("text").rlike(NOTICE_WORDS)).select("doc_id", "path", _whole_text().alias("notice"))
-                          .where(F.col("notice").rlike(NOTICE_WORDS)))
-    matched = lines.join(match_notices(lines.groupBy("notice").count(), similarity), "notice").withColumn("whole", F.lit(False))
-    alike = match_notices(wholes.groupBy("notice").count(), text_similarity, licence_texts())
-    matched = matched.unionByName(wholes.join(alike, "notice").withColumn("whole", F.lit(True)))
+
+    def compared(texts: Column, least: float, known: dict[str, list[str]], whole: bool) -> DataFrame:
+        """The rows whose ``texts`` are like a template, with its licence."""
+        held = (may_hold.select("doc_id", "path", F.explode(texts).alias("text")).where(F.col("text").rlike(NOTICE_WORDS))
+                .withColumn("notice", F.unhex(F.md5("text"))))
+        scratch.append(ScratchTable(held, "notices"))
+        found = scratch[-1].df
+        return (found.select("doc_id", "path", "notice").join(match_notices(found.select("notice", "text"), least, known), "notice")
+                .withColumn("whole", F.lit(whole)))
+
+    matched = (compared(F.array_distinct(sentences), similarity, known_notices(), False)
+               .unionByName(compared(F.array(_whole_text()), text_similarity, licence_texts(), True)))
     best = F.max(F.struct("whole", "similarity", "licence"))
     own = checkpointed(matched.groupBy("doc_id", "path").agg(best.alias("own")))
+    for table in scratch:
+        table.drop()
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     holders = (own.where(F.substring_index("path", "/", -1).rlike(LICENCE_FILE))
