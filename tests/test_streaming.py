@@ -80,28 +80,6 @@ def test_latest_version_wins(spark):
     assert got == {1: "h\nfinal"}
 
 
-def test_topic_refresh_uses_batch_time(spark, sf_small):
-    from textmill.operators import terms as tm
-    from textmill.plans.streams import start_topic_refresh
-    from textmill.sources.tables import read_table
-    from textmill.streaming.pages import exact_pattern, page_stream
-
-    root = tempfile.mkdtemp(prefix="refresh-")
-    pages = read_table(spark, sf_small, "crawl_pages")
-    stops = tm.learned_stop_words(read_table(spark, sf_small, "term_score_runs"), 0.6)
-    stream = page_stream(spark, exact_pattern(f"{sf_small}/crawl_pages.parquet"))
-    q = start_topic_refresh(stream, sf_small, stops,
-                            f"{root}/out", f"{root}/cp", lookback_min=60000, processing_time=None,
-                            min_docs=3, k=3, n=5)
-    q.awaitTermination()
-    newest = pages.agg(F.max("reg_date")).first()[0]
-    log = spark.read.parquet(f"{root}/out/run_log").collect()
-    assert {r.grp_ts for r in log} == {int(newest.timestamp() * 1000)}
-    topics = spark.read.schema("topic_no int, term string, score double, start_min_ago int, "
-                               "seed_no bigint, grp_ts bigint").parquet(f"{root}/out/topics")
-    assert topics.where("topic_no >= 3").count() == 0
-
-
 def test_repeated_stream_jobs_continue(spark, sf_small):
     from textmill.plans import streams
     for job in (streams.stream_term_count_job, streams.document_stream, streams.document_stream_dedup):

@@ -292,12 +292,13 @@ def topic_neighbors_of(topics: DataFrame, stop_words: DataFrame, vectors: DataFr
 
 def topic_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest new words of each merged newest topic, appended to a
-    topic-neighbour table under its source and stamp, then read back."""
+    topic-neighbour table under its source and stamp; returns these rows only."""
     topics = read_table(spark, data_dir, "topic_runs")
     stops = terms.learned_stop_words(read_table(spark, data_dir, "term_score_runs"), 0.6)
     out = topic_neighbors_of(topics, stops, _vectors(spark, data_dir))
     table = job_dir(spark, "topic-neighbours", data_dir)
     store.append_snapshot(out, table)
     schema = "base_term string, near_term string, topic_score double, seed_no bigint, grp_ts bigint"
-    return spark.read.schema(schema).parquet(table).select(
-        "seed_no", "grp_ts", "base_term", "near_term", "topic_score")
+    stored = spark.read.schema(schema).parquet(table)
+    return (stored.join(snap.latest_stamps(topics), ["seed_no", "grp_ts"], "left_semi")
+            .select("seed_no", "grp_ts", "base_term", "near_term", "topic_score"))

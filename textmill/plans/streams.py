@@ -8,15 +8,24 @@ from the job's output table.  ``*_SQL`` constants state the final results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from textmill.operators.terms import learned_stop_words
+from textmill.plans.modeling import topic_distance_run
 from textmill.session import job_dir
-from textmill.sources.tables import read_table, table_path
+from textmill.sources.tables import TOPIC_SCHEMA, read_table, table_path
 from textmill.streaming import pages as st
+from textmill.streaming import refresh
+
+#: Files that one micro-batch reads at most; the others follow in the next.
+FILES_PER_BATCH = 1000
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.page_stream(spark, st.exact_pattern(table_path(data_dir, "crawl_pages")))
+    return st.page_stream(spark, st.exact_pattern(table_path(data_dir, "crawl_pages")), FILES_PER_BATCH)
 
 
 def stream_term_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,35 +101,21 @@ FROM latest WHERE status = 'SUCC'
 """
 
 
-def start_topic_refresh(stream: DataFrame, data_dir: str, stop_words: DataFrame,
-                        out_dir: str, checkpoint: str,
-                        lookback_min: int = 600, processing_time: str | None = "90 seconds",
-                        **run_args):
-    """Refresh topics and distances whenever new pages arrive.
+def topic_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the page stream and keep each source's topics fresh over the last 600 minutes of pages.
 
-    Each micro-batch that brings pages re-runs the topic-and-distance job over
-    the ``lookback_min`` minutes of the page table ending at the newest stored time
-    in that batch.  The run stamp is that time in epoch milliseconds, taken
-    from the data, so a replayed batch rewrites the same snapshot partitions
-    instead of adding a second run.  Empty triggers do nothing.
+    Each refresh also renews the term distances and topic neighbours, all under
+    its own run stamp (see ``modeling.topic_distance_run``).  Returns the newest
+    refresh, one row per source.
     """
-    from pyspark.sql import functions as F
-
-    from textmill.plans.modeling import topic_distance_run
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("reg_date").alias("t")).first()["t"]
-        if newest is None:
-            return
-        # Read anew: a DataFrame made before would miss pages and topics stored since.
-        spark = batch.sparkSession
-        topic_distance_run(spark, read_table(spark, data_dir, "crawl_pages"), stop_words,
-                           read_table(spark, data_dir, "topic_runs"), lookback_min,
-                           int(newest.timestamp() * 1000), out_dir, as_of=newest, **run_args)
-
-    writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    base = job_dir(spark, "topic-refresh", data_dir)
+
+    def fit(session: SparkSession, pages: DataFrame, as_of: dt.datetime, grp_ts: int) -> DataFrame:
+        # Read anew: tables read before the start would miss what was stored since.
+        stops = learned_stop_words(read_table(session, data_dir, "term_score_runs"), 0.6)
+        out = topic_distance_run(session, pages, stops, read_table(session, data_dir, "topic_runs"), 600, grp_ts, base, as_of=as_of)
+        topics = session.read.schema(TOPIC_SCHEMA).parquet(out["topics"])
+        return topics.where(F.col("grp_ts") == grp_ts)
+
+    refresh.start_topic_refresh(_source(spark, data_dir), base, f"{base}/checkpoint", fit).awaitTermination()
+    return refresh.latest_report(spark, base)
