@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.frames import checkpointed, shuffles_freed
+from textmill.llm.frames import checkpointed, shuffles_freed, with_group
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _all_stars(edges):
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = (with_group(around, "a", F.min("b").alias("m")).where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (with_group(large, "a", F.min("b").alias("m")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).distinct())
         edges = checkpointed(small)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

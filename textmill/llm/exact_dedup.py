@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.llm.frames import checkpointed, keep_rows, row_version
+from textmill.llm.frames import checkpointed, keep_rows, row_version, with_group
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -56,9 +56,8 @@ def exact_copies(docs: DataFrame, salts: int = 64) -> DataFrame:
         .select("doc_id", "_row_id", "_row_text", "n_chars", "digest", "salt", "place"))
     first = F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("no_id"),
                      "doc_id", "salt")
-    groups = (placed.groupBy("digest")
-              .agg(F.count("*").alias("group_size"), F.min(F.when(F.col("place") == 1, first)).alias("best")))
-    return (placed.join(groups, "digest")
+    best = F.min(F.when(F.col("place") == 1, first)).alias("best")
+    return (with_group(placed, "digest", F.count("*").alias("group_size"), best)
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
                     ((F.col("place") == 1) & (F.col("salt") == F.col("best.salt"))).alias("kept"),
                     F.col("digest").alias("text_sha256"), "_row_id", "_row_text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.session import new_work_dir, work_root
@@ -68,6 +68,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def with_group(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Every row with the ``totals`` of all rows that share its ``key``.
+
+    Rows are dealt out by key and a salt from 0 to 63.  The totals of a group are
+    repeated for the salts that occur in it, so a group of a third of all rows is
+    joined in 64 parts, and one of a single row costs one row.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(64)).cast("int"))
+    groups = salted.groupBy(key).agg(*totals, F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"))
+    occurring = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("_salts", i) == 1)
+    return salted.join(groups.withColumn("_salt", F.explode(occurring)).drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
 def row_version(id_col: str = "doc_id", text_col: str = "text") -> list:
     """Two never-null columns that name a row by its id and its text.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.components import connected_components
-from textmill.llm.frames import ScratchTable, checkpointed, keep_rows, row_version, spread
+from textmill.llm.frames import ScratchTable, checkpointed, keep_rows, row_version, spread, with_group
 from textmill.llm.hashing import WindowHasher, mix, text_blocks, word_hashes
 
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -340,8 +340,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands:
         .select("doc_id", "_row_id", "_row_text", F.coalesce("root", "node", lone).alias("class")))
     table.drop()
     best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_text")
-    classes = classed.groupBy("class").agg(F.min(best).alias("best"), F.count("*").alias("class_size"))
-    return (classed.join(classes, "class")
+    return (with_group(classed, "class", F.min(best).alias("best"), F.count("*").alias("class_size"))
             .select("doc_id", F.col("best.doc_id").alias("class_id"), "class_size",
                     (F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
                      & (F.col("_row_text") == F.col("best._row_text"))).alias("kept"),
