@@ -59,8 +59,9 @@ def test_edited_benchmark_items_are_found(spark):
     bench = spark.createDataFrame([*enumerate(items), (7, None), (None, "a b c d"), (8, "a b")], "item_id long, text string")
     for block in (32_000_000, 400):
         found = decontaminate.benchmark_matches(docs, bench, block_bytes=block)
-        got = {r.doc_id: {m.item_id for m in r.m} for r in docs.select("doc_id", found.alias("m")).collect()}
-        assert got == {0: {0}, 1: {1}, 2: set(), 3: set(), 4: set(), 5: {0, 2}}
+        assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (5, 0), (5, 2)]
+        kept = decontaminate.drop_contaminated(docs, bench, block_bytes=block)
+        assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     assert decontaminate.drop_contaminated(docs, bench).columns == docs.columns
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == 6
 
@@ -72,8 +73,24 @@ def test_a_copy_with_every_fifth_word_replaced_is_found(spark):
     docs = spark.createDataFrame([(i, sentence(rng, 50) + " " + t) for i, t in enumerate(edited + items)], "doc_id long, text string")
     bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = decontaminate.benchmark_matches(docs, bench)
-    got = {r.doc_id: [m.item_id for m in r.m] for r in docs.select("doc_id", found.alias("m")).collect()}
-    assert got == {i: [i % 3] for i in range(6)}
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 3) for i in range(6)]
+
+
+def test_matches_equal_aligning_every_item_with_every_text(spark):
+    rng = random.Random(12)
+    items = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(8, 20))) for _ in range(12)]
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=30)) + " " + " ".join(
+        w if rng.random() < 0.85 else "zz" for w in rng.choice(items).split()) for _ in range(40)]
+    expected = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            a, b = decontaminate.words_of(text), decontaminate.words_of(item)
+            shared = set(zip(a.tolist(), a[1:].tolist(), a[2:].tolist())) & set(zip(b.tolist(), b[1:].tolist(), b[2:].tolist()))
+            if shared and decontaminate.align(a, b)[0] / (2 * len(b)) >= 0.6:
+                expected.add((i, j))
+    found = decontaminate.benchmark_matches(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                            spark.createDataFrame([*enumerate(items)], "item_id long, text string"), 0.6)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 20
 
 
 def test_all_texts_of_an_item_id_are_searched_for(spark):
@@ -82,8 +99,7 @@ def test_all_texts_of_an_item_id_are_searched_for(spark):
     docs = spark.createDataFrame([*enumerate([*items, items[0] + " " + items[1]])], "doc_id long, text string")
     bench = spark.createDataFrame([(1, items[0]), (1, items[1]), (1, items[1]), (2, items[2])], "item_id long, text string")
     found = decontaminate.benchmark_matches(docs, bench)
-    got = {r.doc_id: [m.item_id for m in r.m] for r in docs.select("doc_id", found.alias("m")).collect()}
-    assert got == {0: [1], 1: [1], 2: [2], 3: [1]}
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 1), (2, 2), (3, 1)]
 
 
 def test_licences_come_from_notices_and_directories(spark):

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmill.llm.frames import checkpointed
 from textmill.llm.hashing import WindowHasher, word_hashes
 
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -109,42 +113,60 @@ class SeedIndex:
         return sorted(out.values(), key=lambda m: m["item_id"])
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, text: str = "text",
-                      block_bytes: int = 32_000_000) -> Column:
-    """A column with the benchmark items found in ``text``: an array, empty for clean texts.
-
-    ``benchmark`` has ``item_id`` and ``text``; items without an id, or shorter
-    than a seed of three words, match nothing.  Each element holds ``item_id``,
-    ``similarity`` (alignment score against that of a full copy; half of the
-    item copied, or a third of its words replaced, gives 0.5), ``first_word``
-    and ``words``, the passage in the text.  Each item is reported once per
-    text, where it fits best.  All texts that share an id are searched for, and
-    the one that fits best is reported.
+def _search(index: Broadcast, similarity: float) -> Callable[[str], Column]:
+    @F.pandas_udf("array<struct<item_id:long,similarity:double,first_word:long,words:long>>")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: index.value.matches(t, similarity))
 
-    Every n-gram of an item is a seed, so three unchanged words in a row are
-    enough for a passage to be looked at.  It is aligned unless too few of its
-    words are the item's to reach ``similarity``.  Tasks hold the benchmark in blocks of
-    about ``block_bytes`` of text; a larger benchmark takes more passes.
+    return found
+
+
+def _searches(benchmark: DataFrame, similarity: float, block_bytes: int) -> Iterator[Callable[[str], Column]]:
+    """One search per block of the benchmark: a function from a text column to the items found in it.
+
+    The driver holds one block at a time, and so does each Python worker.
     """
-    spark = docs.sparkSession
+    context = benchmark.sparkSession.sparkContext
     items = (benchmark.where("item_id is not null and text is not null")
              .select("item_id", "text").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    columns = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        hashed = [(r["item_id"], words_of(r["text"])) for r in part]
-        index = spark.sparkContext.broadcast(SeedIndex(hashed))
+        index = context.broadcast(SeedIndex([(r["item_id"], words_of(r["text"])) for r in part]))
+        yield _search(index, similarity)
 
-        @F.pandas_udf("array<struct<item_id:long,similarity:double,first_word:long,words:long>>")
-        def found(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda t: index.value.matches(t, similarity))
 
-        columns.append(found(F.col(text)))
-    return F.concat(*columns) if len(columns) > 1 else columns[0]
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5, text: str = "text",
+                      block_bytes: int = 4_000_000) -> DataFrame:
+    """The benchmark items found in ``text``: one row per document and item.
+
+    ``benchmark`` has ``item_id`` and ``text``; items without an id or text, or
+    shorter than a seed of three words, match nothing, and nothing is found in a
+    null text.  Returns ``doc_id``, ``item_id``, ``similarity`` (alignment score
+    against that of a full copy; half of the item copied, or a third of its words
+    replaced, gives 0.5), ``first_word`` and ``words``, the passage in the text.  Each item is reported once per
+    text, where it fits best.  All texts that share an id are searched for, and
+    the one that fits best is reported.  A repeated document has its own rows.
 
+    Every n-gram of an item is a seed, so three unchanged words in a row are
+    enough for a passage to be looked at.  It is aligned unless too few of its
+    words are the item's to reach ``similarity``.  The benchmark is searched for
+    in blocks of about ``block_bytes`` of text, which take some 50 times that in
+    a worker; each block reads the documents once.
+    """
+    parts = [docs.select("doc_id", F.explode(found(text)).alias("match")).select("doc_id", "match.*")
+             for found in _searches(benchmark, similarity, block_bytes)]
+    return reduce(DataFrame.union, parts)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; columns unchanged."""
-    return docs.where(F.size(benchmark_matches(docs, benchmark)) == 0)
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
+                      block_bytes: int = 4_000_000) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; columns unchanged.
+
+    With several blocks, what each leaves is written before the next one starts.
+    """
+    left = None
+    for found in _searches(benchmark, similarity, block_bytes):
+        left = (docs if left is None else checkpointed(left)).where(F.size(found("text")) == 0)
+    return left

@@ -43,9 +43,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, with the item and the passage."""
-    docs = read_table(spark, data_dir, "documents")
-    found = decontaminate.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
+    return decontaminate.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
