@@ -88,3 +88,10 @@ def test_libsvm_corpus_writes_topics_and_malformed_lines(spark, sf_small):
     lines = [r.line.strip() for r in read_table(spark, sf_small, "count_vector_lines").collect()]
     assert len(rows) + malformed == sum(1 for line in lines if line and line[0] != "#")
     assert spark.read.parquet(f"{base}/topics").count() == 100
+
+
+def test_a_pair_without_a_colon_is_malformed(spark):
+    lines = spark.createDataFrame([(1, "1 3:2"), (2, "1 3"), (3, "1 3:2 word")], "line_no long, line string")
+    documents, malformed = parse_count_vectors(lines)
+    assert [r.line_no for r in documents.collect()] == [1]
+    assert sorted(r.line_no for r in malformed.collect()) == [2, 3]
