@@ -53,3 +53,11 @@ def test_documents_are_counted_with_their_terms(spark, monkeypatch, capsys):
         assert join in capsys.readouterr().out
         assert {(r.seed_no, r.token): (r.df, r.total, r.n_docs) for r in totals.collect()} == want
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_terms_are_counted_without_a_shuffle(spark, capsys):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, None), (4, ["b"])], "doc_id long, terms array<string>")
+    counts = terms.doc_term_frequency(docs, ["doc_id"])
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 2), (1, "b", 1), (4, "b", 1)]

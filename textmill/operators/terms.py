@@ -2,8 +2,7 @@
 
 Design for scale:
 
-* Per-document counts are one ``groupBy``; a document sits in one input task,
-  so the map-side partial aggregate reduces it before the shuffle.
+* The terms of a document are counted where it is read, without a shuffle.
 * Document frequency and per-term totals are one ``groupBy`` with a map-side
   partial aggregate; a term present in every document collapses to one row per
   map task before the shuffle, so hot terms do not skew it.
@@ -13,25 +12,58 @@ Design for scale:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textmill.functions import text as tx
 from textmill.session import work_root
 
 #: More sources than this are joined instead of broadcast.
 BROADCAST_SOURCES = 100_000
+#: Terms of the documents that are counted together.
+ROW_TERMS = 500_000
 
 
 def doc_term_frequency(docs: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
     """``keys + (token, tf)``: one row per distinct term of each document.
 
-    A document lives in one input task, so the map-side partial aggregate
-    already reduces it to one row per distinct term; only those rows shuffle.
+    ``docs`` has one row per document, so its terms are counted where they are
+    read: nothing is shuffled, and a task holds one batch of documents at a time.
     """
-    return (docs.select(*keys, F.explode(terms_col).alias("token"))
-            .groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("tf")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column(len(keys))
+            lengths = pc.fill_null(pc.list_value_length(terms), 0).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(lengths)
+            coded = terms.flatten().dictionary_encode(null_encoding="encode")
+            places = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            # Few documents at a time, so that the rows made from them stay small.
+            for start, end in _slices(ends):
+                first = ends[start - 1] if start else 0
+                doc = np.repeat(np.arange(start, end), lengths[start:end])
+                pairs, tf = np.unique(doc * len(coded.dictionary) + places[first:ends[end - 1]], return_counts=True)
+                if len(pairs):
+                    doc, place = np.divmod(pairs, len(coded.dictionary))
+                    yield pa.record_batch([*[batch.column(i).take(pa.array(doc)) for i in range(len(keys))],
+                                           coded.dictionary.take(pa.array(place)), pa.array(tf.astype(np.int64))],
+                                          [*keys, "token", "tf"])
+
+    rows = docs.select(*keys, F.col(terms_col).alias("terms"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("token", T.StringType()), T.StructField("tf", T.LongType())])
+    return rows.mapInArrow(count, schema)
+
+
+def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of documents with about ``ROW_TERMS`` terms together."""
+    cuts = [0, *(np.flatnonzero(np.diff(ends // ROW_TERMS)) + 1).tolist(), len(ends)]
+    return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def nonempty_docs(pages: DataFrame, keys: list[str], text_col: str = "page_text") -> DataFrame:
