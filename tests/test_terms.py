@@ -1,6 +1,7 @@
 import pytest
 
 from textmill.operators import terms
+from textmill.operators.models import count_vectors
 
 
 def _docs(spark):
@@ -61,3 +62,11 @@ def test_terms_are_counted_without_a_shuffle(spark, capsys):
     counts.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 2), (1, "b", 1), (4, "b", 1)]
+
+
+def test_count_vectors_shuffle_no_pages(spark, capsys):
+    docs = spark.createDataFrame([(i, ["a", "b", "a"]) for i in range(6)], "crawl_no long, terms array<string>")
+    counts, _ = count_vectors(docs, "crawl_no")
+    counts.explain()
+    assert "hashpartitioning(crawl_no" not in capsys.readouterr().out
+    assert sorted(map(tuple, counts.collect())) == [(i, j, t, n) for i in range(6) for j, t, n in ((0, "a", 2), (1, "b", 1))]
