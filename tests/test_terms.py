@@ -70,3 +70,10 @@ def test_count_vectors_shuffle_no_pages(spark, capsys):
     counts.explain()
     assert "hashpartitioning(crawl_no" not in capsys.readouterr().out
     assert sorted(map(tuple, counts.collect())) == [(i, j, t, n) for i in range(6) for j, t, n in ((0, "a", 2), (1, "b", 1))]
+
+
+def test_tasks_of_tfidf_scores_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(terms, "TASK_ROWS", 2)
+    docs = spark.createDataFrame([(1, i, ["a", "b", "a"]) for i in range(30)], "seed_no long, doc_id long, terms array<string>")
+    scores = terms.tfidf_scores(docs)
+    assert scores.rdd.getNumPartitions() == 30 and scores.count() == 60

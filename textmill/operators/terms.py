@@ -3,6 +3,8 @@
 Design for scale:
 
 * The terms of a document are counted where it is read, without a shuffle.
+* Joins and sums over rows per document and term get partitions in proportion
+  to those rows, so a task needs the same memory however large the table.
 * Document frequency and per-term totals are one ``groupBy`` with a map-side
   partial aggregate; a term present in every document collapses to one row per
   map task before the shuffle, so hot terms do not skew it.
@@ -27,6 +29,8 @@ from textmill.session import work_root
 
 #: More sources than this are joined instead of broadcast.
 BROADCAST_SOURCES = 100_000
+#: Rows of one task in a shuffle of rows per document and term.
+TASK_ROWS = 3_000_000
 #: Terms of the documents that are counted together.
 ROW_TERMS = 500_000
 
@@ -66,6 +70,11 @@ def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
     return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def spread(rows: DataFrame, number: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over so many partitions that each has about ``TASK_ROWS``."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-number // TASK_ROWS)), *keys)
+
+
 def nonempty_docs(pages: DataFrame, keys: list[str], text_col: str = "page_text") -> DataFrame:
     """Documents with their terms, dropping those without any term."""
     return (pages.select(*keys, tx.terms(text_col).alias("terms"))
@@ -112,8 +121,14 @@ def tfidf_scores(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
 
     ``docs``: ``(seed_no, doc_id, terms)`` with non-empty term lists.
     """
-    tf = doc_term_frequency(docs, ["seed_no", "doc_id"])
-    return (tf.join(term_totals(docs, n_docs).drop("total"), ["seed_no", "token"])
+    keys = ["seed_no", "token"]
+    totals = term_totals(docs, n_docs)
+    if n_docs is not None:
+        work_root(docs.sparkSession)
+        totals = totals.checkpoint()
+    number = totals.agg(F.coalesce(F.sum("df"), F.lit(0))).first()[0]
+    tf = spread(doc_term_frequency(docs, ["seed_no", "doc_id"]), number, *keys)
+    return (tf.join(spread(totals.drop("total"), number, *keys), keys)
             .select("seed_no", "doc_id", "token", "tf", "df",
                     idf(F.col("n_docs"), F.col("df")).alias("idf"))
             .withColumn("tfidf", F.col("tf") * F.col("idf")))
