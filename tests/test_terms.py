@@ -2,6 +2,7 @@ import pytest
 
 from textmill.operators import terms
 from textmill.operators.models import count_vectors
+from textmill.streaming.pages import batch_term_counts
 
 
 def _docs(spark):
@@ -77,3 +78,11 @@ def test_tasks_of_tfidf_scores_follow_the_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(1, i, ["a", "b", "a"]) for i in range(30)], "seed_no long, doc_id long, terms array<string>")
     scores = terms.tfidf_scores(docs)
     assert scores.rdd.getNumPartitions() == 30 and scores.count() == 60
+
+
+def test_tasks_of_streamed_counts_follow_the_batch(spark, monkeypatch):
+    monkeypatch.setattr(terms, "TASK_ROWS", 2)
+    pages = spark.sql("SELECT 1L AS seed_no, 'SUCC' AS status, timestamp_seconds(id) AS reg_date, 'a' AS anchor_text, 'b A' AS page_text FROM range(20)")
+    counts = batch_term_counts(pages)
+    assert counts.rdd.getNumPartitions() == 30
+    assert sorted((r.term, r.tf) for r in counts.collect()) == [("a", 20), ("a", 20), ("b", 10), ("b", 10)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions import text as tx
 from textmill.operators import corpus
+from textmill.operators.terms import doc_term_frequency, spread
 from textmill.sources.tables import PAGE_SCHEMA
 
 WINDOW_SECONDS = 10
@@ -70,9 +71,17 @@ def window_start(ts_col: str = "reg_date", seconds: int = WINDOW_SECONDS):
 def batch_term_counts(pages: DataFrame) -> DataFrame:
     """``(seed_no, term, window_start, tf)`` of one batch of usable pages."""
     usable = pages.where(corpus.is_usable() & F.col("reg_date").isNotNull())
-    terms = usable.select("seed_no", window_start().alias("window_start"),
-                          F.explode(tx.terms(tx.compose("anchor_text", "page_text", "\n"))).alias("term"))
-    return terms.groupBy("seed_no", "term", "window_start").agg(F.count(F.lit(1)).alias("tf"))
+    docs = usable.select("seed_no", window_start().alias("window_start"),
+                         tx.terms(tx.compose("anchor_text", "page_text", "\n")).alias("terms"))
+    number = docs.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
+    points = doc_term_frequency(docs, ["seed_no", "window_start"]).withColumnRenamed("token", "term")
+    return _summed(points, number)
+
+
+def _summed(points: DataFrame, number: int) -> DataFrame:
+    """``number`` points at most, summed per source, term and window in tasks of bounded size."""
+    keys = ["seed_no", "term", "window_start"]
+    return spread(points, number, *keys).groupBy(*keys).agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
 def start_term_count_stream(stream: DataFrame, series_path: str, checkpoint: str, **trigger):
@@ -85,7 +94,7 @@ def term_series_totals(spark: SparkSession, series_path: str) -> DataFrame:
     """Final counts: points of all batches summed per (source, term, window)."""
     pts = spark.read.schema("seed_no bigint, term string, window_start timestamp, tf bigint, batch_id bigint") \
         .parquet(series_path)
-    return pts.groupBy("seed_no", "term", "window_start").agg(F.sum("tf").cast("bigint").alias("tf"))
+    return _summed(pts, pts.count())
 
 
 # ------------------------------------------------------------ high-water mark
